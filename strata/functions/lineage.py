@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 # yyyyMMdd_HHmmss; group 1 is those 15 characters.
 FILE_TIME_PATTERN = r"_([0-9]{8}_[0-9]{6})\.csv$"
 
-# The folder directly above the last path segment.
-_BATCH_PATTERN = r"([^/]*)/[^/]*$"
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -25,18 +22,24 @@ def _col(c: str | Column) -> Column:
 
 def file_name_of(path: str | Column) -> Column:
     """Last segment of a path."""
-    return F.regexp_extract(_col(path), r"[^/]*$", 0)
+    return F.substring_index(_col(path), "/", -1)
 
 
 def batch_of(path: str | Column) -> Column:
-    """Batch id: the path segment directly above the file name ('' if none)."""
-    return F.regexp_extract(_col(path), _BATCH_PATTERN, 1)
+    """Batch id: the path segment directly above the file name ('' if none).
+
+    Plain substring search, linear in the path length; a regular
+    expression anchored at the end would be retried from every position.
+    """
+    p = _col(path)
+    above = F.substring_index(F.substring_index(p, "/", -2), "/", 1)
+    return F.when(F.instr(p, "/") > 0, above).when(p.isNotNull(), F.lit(""))
 
 
 def file_time_of(path: str | Column) -> Column:
     """Extract time ``yyyyMMdd_HHmmss`` from the file name, or '' (never NULL
     for a non-NULL path).  The digits are not checked to be a real time."""
-    return F.regexp_extract(_col(path), FILE_TIME_PATTERN, 1)
+    return F.regexp_extract(file_name_of(path), FILE_TIME_PATTERN, 1)
 
 
 def parse_file_time(file_time: str | Column) -> Column:

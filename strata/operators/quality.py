@@ -1,11 +1,12 @@
 """Data-quality operators: NULL keys, duplicates, parents and quarantine.
 
-Deduplication is an aggregate, not a window: ``max(struct(order..., rest...))``
-per key picks the row that is first when the ordering columns are sorted
-descending with NULLs last (a struct compares field by field and NULL is its
-smallest value).  A hash aggregate combines map-side, so a key that holds a
-third of all rows is collapsed inside each input task before the shuffle,
-where a ``row_number`` window would sort all of that key's rows in one task.
+Deduplication is a rank-1 filter: ``row_number()`` over each key ordered by
+the version columns (descending, NULLs last), kept where it is 1.  Catalyst
+plans it with a *partial* ``WindowGroupLimit`` before the shuffle, so every
+input task already keeps only its best row per key: a key that holds a third
+of all rows sends at most one row per task across the network.  The order
+covers every column, so the kept row is the same on every run and every
+task retry.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from strata.sources.feeds import Feed
 
-_PACKED = "__latest"
+_RANK = "__rank"
 
 
 def drop_null_keys(df: DataFrame, key: str) -> DataFrame:
@@ -29,18 +31,17 @@ def keep_latest(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
     """One row per ``by`` group: the first when ordered by ``order``, each
     column descending with NULLs last.
 
-    Remaining columns are carried in the same struct, so rows that tie on
-    every ordering column are whole-row duplicates and either may be kept.
-    NULL ``by`` values form a group of their own.  Column order is kept.
+    Remaining columns break any further tie in the same way, so rows that
+    tie on every column are whole-row duplicates and the choice is
+    deterministic.  NULL ``by`` values form a group of their own.  Column
+    order is kept.
     """
     by = list(by)
     order = [c for c in order if c not in by]
     rest = [c for c in df.columns if c not in by and c not in order]
-    packed = F.max(F.struct(*order, *rest)).alias(_PACKED)
-    out = df.groupBy(*by).agg(packed)
-    return out.select(*by, *[F.col(f"{_PACKED}.{c}").alias(c) for c in order + rest]).select(
-        *df.columns
-    )
+    w = Window.partitionBy(*by).orderBy(*[F.col(c).desc_nulls_last() for c in order + rest])
+    ranked = df.withColumn(_RANK, F.row_number().over(w))
+    return ranked.where(F.col(_RANK) == 1).drop(_RANK)
 
 
 def dedup_by_key(df: DataFrame, spec: Feed, by_batch: bool = True) -> DataFrame:
