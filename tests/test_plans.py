@@ -9,7 +9,7 @@ import io
 import pytest
 from test_oracle import CASES
 
-from strata.plans import cleaning, gold
+from strata.plans import analytics, cleaning
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -33,12 +33,10 @@ def test_batch_filter_reaches_the_scan(spark, data_dir):
     assert "StringContains(source_file,/20250305/)" in text.split("PushedFilters:")[1].splitlines()[0]
 
 
-def test_fact_table_prunes_unused_columns(spark, data_dir):
-    text = plan_text(gold.fact_sales(spark, str(data_dir / "sf0.001")))
-    customer_scans = [line for line in text.splitlines() if line.startswith("ReadSchema") and "full_name" in line]
-    assert customer_scans and all("email" not in line and "address" not in line for line in customer_scans)
-    product_scans = [line for line in text.splitlines() if line.startswith("ReadSchema") and "product_id" in line and "price" in line]
-    assert not product_scans, "the fact table needs only product ids, not prices"
+def test_scan_reads_only_needed_columns(spark, data_dir):
+    text = plan_text(analytics.scan_all_batches(spark, str(data_dir / "sf0.001")))
+    schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
+    assert schemas == ["ReadSchema: struct<customer_id:bigint,source_file:string>"]
 
 
 def test_dedup_limits_rows_before_the_shuffle(spark, data_dir):
