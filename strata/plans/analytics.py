@@ -549,3 +549,34 @@ SOURCE_FILE_SQL = (
     "coalesce(f.n, 0) AS rows FROM landed_files l FULL JOIN f "
     "ON f.source_file = l.file_path AND f.table_name = l.table_name"
 )
+
+
+def state_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per state partition and batch with the change from the
+    state's previous batch (NULL for its first batch).
+
+    The window runs per state over that state's batches only, so each
+    window partition holds one row per batch, however large the data.
+    """
+    fact = SalesModel(spark, root).fact_sales
+    per_batch = fact.groupBy("state_partition", "batch_id").agg(
+        F.sum("order_total").cast(MONEY).alias("revenue"), _count("orders")
+    )
+    w = Window.partitionBy("state_partition").orderBy("batch_id")
+    prev = F.lag("revenue").over(w)
+    return per_batch.select(
+        "state_partition",
+        "batch_id",
+        "orders",
+        "revenue",
+        prev.alias("previous_revenue"),
+        (F.col("revenue") - prev).cast(MONEY).alias("change"),
+    )
+
+
+STATE_REVENUE_TREND_SQL = with_sales(
+    ", b AS (SELECT state_partition, batch_id, sum(order_total) AS revenue, count(*) AS orders FROM fact_sales "
+    "GROUP BY 1, 2) SELECT state_partition, batch_id, orders, revenue, lag(revenue) OVER (PARTITION BY "
+    "state_partition ORDER BY batch_id) AS previous_revenue, revenue - lag(revenue) OVER (PARTITION BY "
+    "state_partition ORDER BY batch_id) AS change FROM b"
+).replace("\n, b AS", ", b AS")

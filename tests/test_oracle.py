@@ -73,6 +73,9 @@ CASES = {
     "layer_progress": (audits.layer_progress, audits.LAYER_PROGRESS_SQL),
     "unfinished_writes": (audits.unfinished_writes, audits.UNFINISHED_WRITES_SQL),
     "audit_schema": (audits.audit_schema, audits.AUDIT_SCHEMA_SQL),
+    "batch_latency": (audits.batch_latency, audits.BATCH_LATENCY_SQL),
+    "layer_lag": (audits.layer_lag, audits.LAYER_LAG_SQL),
+    "state_revenue_trend": (analytics.state_revenue_trend, analytics.STATE_REVENUE_TREND_SQL),
     "latest_orders": (history.latest_orders, history.LATEST_ORDERS_SQL),
     "customer_dimension_upsert": (history.customer_dimension_upsert, history.CUSTOMER_DIMENSION_UPSERT_SQL),
     "product_price_history": (history.product_price_history, history.PRODUCT_PRICE_HISTORY_SQL),
