@@ -22,7 +22,7 @@ their columns, each with the ``source_file`` it came from (see
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +52,10 @@ FACT_SCHEMA = T.StructType(
 )
 
 
+# Silver tables that must all have rows in a batch before gold may run it.
+GOLD_INPUTS = ("raw_orders", "raw_order_items", "raw_products")
+
+
 def bronze_schema(name: str) -> T.StructType:
     spec = FEEDS[name]
     return T.StructType(
@@ -59,6 +63,10 @@ def bronze_schema(name: str) -> T.StructType:
     )
 
 
+# Feed rows by feed name, or a reader of (feed name, batch ids).
+FeedSource = Mapping[str, DataFrame] | Callable[[str, list[str]], DataFrame]
+
+
 def _run_id() -> str:
     return f"{time.time_ns():020d}"
 
@@ -121,21 +129,30 @@ class Warehouse:
         )
 
     # -- raw -> bronze --------------------------------------------------------
-    def load_bronze(self, feeds: Mapping[str, DataFrame], landed_files: DataFrame) -> DataFrame:
+    def load_bronze(self, feeds: FeedSource, landed_files: DataFrame) -> DataFrame:
         """Load every landed (table, batch) not yet in the bronze ledger.
 
         ``feeds`` maps feed names to feed tables (declared columns plus
-        ``source_file``); ``landed_files`` lists the landed files, so batches
-        whose files are all header-only are recorded with 0 rows.
+        ``source_file``), or is a function ``(feed name, batch ids) ->
+        rows`` that reads only those batches (such as
+        :func:`strata.sources.landing.csv_feed_reader`, which opens only the
+        pending batches' files).  ``landed_files`` lists the landed files, so
+        batches whose files are all header-only are recorded with 0 rows.
         """
         run_id = _run_id()
         landed = landed_files.select("table_name", "batch_id").distinct()
         pending = self._pending("bronze", landed)
         for name in FEED_ORDER:
             batches = pending.get(name, [])
-            if not batches or name not in feeds:
+            if not batches:
+                continue
+            if callable(feeds):
+                source = feeds(name, batches)
+            elif name in feeds:
+                source = feeds[name]
+            else:
                 continue
-            rows = with_lineage(feeds[name]).where(_isin("batch_id", batches))
+            rows = with_lineage(source).where(_isin("batch_id", batches))
             write_partitions(rows.select(*bronze_schema(name).names, "batch_id"), self.table_path("bronze", name), ["batch_id"])
             self._record("bronze", self._written_counts("bronze", name, batches), name, batches, run_id)
         return self.ledger.read("bronze").select("table_name", "batch_id", "row_count")
@@ -163,13 +180,22 @@ class Warehouse:
         return {name: self.read_layer("bronze", name) for name in FEED_ORDER}
 
     def load_silver(self, bronze: Mapping[str, DataFrame] | None = None) -> DataFrame:
-        """Clean every bronze (table, batch) not yet in the silver ledger."""
+        """Clean every bronze (table, batch) not yet in the silver ledger.
+
+        Without ``bronze`` the stored bronze layer is read and its batches
+        come from the bronze ledger, so finding work never scans the data;
+        given frames, their batches are taken from the rows.
+        """
         run_id = _run_id()
-        bronze = dict(bronze) if bronze is not None else self._bronze_tables()
-        candidates = None
-        for name in FEED_ORDER:
-            pairs = bronze[name].select(F.lit(name).alias("table_name"), "batch_id").distinct()
-            candidates = pairs if candidates is None else candidates.unionByName(pairs)
+        if bronze is None:
+            bronze = self._bronze_tables()
+            candidates = self.ledger.read("bronze").select("table_name", "batch_id")
+        else:
+            bronze = dict(bronze)
+            candidates = None
+            for name in FEED_ORDER:
+                pairs = bronze[name].select(F.lit(name).alias("table_name"), "batch_id").distinct()
+                candidates = pairs if candidates is None else candidates.unionByName(pairs)
         pending = self._pending("silver", candidates)
         self._write_silver(bronze, pending, run_id, replace=False)
         return self.ledger.read("silver").select("table_name", "batch_id", "row_count", "quarantined")
@@ -210,20 +236,37 @@ class Warehouse:
             pick["raw_orders"], pick["raw_order_items"], pick["raw_products"], pick["raw_customers"], self.default_state
         )
 
-    def ready_batches(self, s: Mapping[str, DataFrame]) -> DataFrame:
+    @staticmethod
+    def ready_batches(s: Mapping[str, DataFrame]) -> DataFrame:
         """Batches whose silver orders, lines and products are all non-empty."""
         ready = None
-        for name in ("raw_orders", "raw_order_items", "raw_products"):
+        for name in GOLD_INPUTS:
             b = s[name].select("batch_id").distinct()
             ready = b if ready is None else ready.join(b, "batch_id", "inner")
         return ready
 
+    def ready_from_ledger(self) -> DataFrame:
+        """The same decision from the silver ledger's row counts."""
+        counts = self.ledger.read("silver").where(
+            F.col("table_name").isin(list(GOLD_INPUTS)) & (F.col("row_count") > 0)
+        )
+        return counts.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).where(
+            F.col("n") == len(GOLD_INPUTS)
+        ).select("batch_id")
+
     def load_gold(self, silver_tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """Build fact_sales for every ready silver batch not yet in the gold
-        ledger; a batch that is not ready stays pending."""
+        ledger; a batch that is not ready stays pending.  Without
+        ``silver_tables`` the stored silver layer is used and readiness comes
+        from the silver ledger."""
         run_id = _run_id()
-        s = dict(silver_tables) if silver_tables is not None else self._silver_tables()
-        candidates = self.ready_batches(s).select(F.lit("fact_sales").alias("table_name"), "batch_id")
+        if silver_tables is None:
+            s = self._silver_tables()
+            ready = self.ready_from_ledger()
+        else:
+            s = dict(silver_tables)
+            ready = self.ready_batches(s)
+        candidates = ready.select(F.lit("fact_sales").alias("table_name"), "batch_id")
         batches = self._pending("gold", candidates).get("fact_sales", [])
         if batches:
             fact = self._fact(s, batches)
@@ -232,7 +275,7 @@ class Warehouse:
         return self.read_layer("gold", "fact_sales")
 
     # -- all stages, replay ----------------------------------------------------
-    def run(self, feeds: Mapping[str, DataFrame], landed_files: DataFrame) -> DataFrame:
+    def run(self, feeds: FeedSource, landed_files: DataFrame) -> DataFrame:
         """Bronze, then silver, then gold over everything landed."""
         self.load_bronze(feeds, landed_files)
         self.load_silver()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.plans.layers import Warehouse
 from strata.sources.feeds import FEED_ORDER, FEEDS, with_lineage
-from strata.sources.landing import list_landed_files, read_landed_csv
+from strata.sources.landing import csv_feed_reader, list_landed_files, read_landed_csv
 
 DROP = {
     "raw_customers/20250101/customers_20250101_080000.csv": """customer_id,full_name,email,address,city,state
@@ -136,7 +136,8 @@ def test_pipeline_over_csv_landing(spark, landing, tmp_path):
 
 
 def test_second_run_changes_nothing(spark, landing, tmp_path):
-    feeds, landed = landing_inputs(spark, landing)
+    _, landed = landing_inputs(spark, landing)
+    feeds = csv_feed_reader(spark, landed)
     wh = Warehouse(spark, str(tmp_path / "warehouse"))
     wh.run(feeds, landed)
     before = {tuple(r) for r in wh.ledger.read().collect()}
