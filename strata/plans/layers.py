@@ -34,7 +34,14 @@ from strata.operators import sales, silver
 from strata.plans import audits
 from strata.plans.model import SalesModel
 from strata.plans.sql_fragments import BATCH_SQL, with_sales, with_silver
-from strata.plans.tables import Ledger, new_work_dir, read_partitioned, replace_batch, write_partitions
+from strata.plans.tables import (
+    Ledger,
+    new_work_dir,
+    read_partitioned,
+    replace_batch,
+    values_frame,
+    write_partitions,
+)
 from strata.sources.feeds import FEED_ORDER, FEEDS, read_feed, read_table, with_lineage
 
 FACT_SCHEMA = T.StructType(
@@ -109,7 +116,7 @@ class Warehouse:
 
     def _record(self, layer: str, counts: DataFrame, table: str, batches: list[str], run_id: str) -> None:
         """Ledger rows for every processed batch, 0 where nothing was written."""
-        expected = self.spark.createDataFrame([(b,) for b in batches], "batch_id string")
+        expected = values_frame(self.spark, "batch_id", batches)
         rows = expected.join(counts, "batch_id", "left").select(
             F.lit(table).alias("table_name"),
             "batch_id",

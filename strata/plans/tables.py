@@ -81,6 +81,19 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema: T.StructType |
         raise
 
 
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame of ``schema``, planned entirely in the JVM."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def values_frame(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
+    """A one-column DataFrame of a short list of strings (batch ids and the
+    like), built from a literal array rather than shipped from Python."""
+    if not values:
+        return empty_frame(spark, T.StructType([T.StructField(name, T.StringType())]))
+    return spark.range(1).select(F.explode(F.array(*[F.lit(v) for v in values])).alias(name))
+
+
 def with_string_partitions(schema: T.StructType, partitions: Sequence[str]) -> T.StructType:
     """A read schema whose partition columns are strings, so batch ids such
     as ``20250301`` keep their text form and leading zeros."""
@@ -119,7 +132,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, parti
     """A table written by :func:`write_partitions`, partition columns as text."""
     df = read_parquet_or_none(spark, path, with_string_partitions(schema, partitions))
     if df is None:
-        return spark.createDataFrame([], with_string_partitions(schema, partitions))
+        return empty_frame(spark, with_string_partitions(schema, partitions))
     return df
 
 
@@ -139,7 +152,7 @@ class Ledger:
     def read(self, layer: str | None = None) -> DataFrame:
         df = read_parquet_or_none(self.spark, self.path, LEDGER_SCHEMA)
         if df is None:
-            df = self.spark.createDataFrame([], LEDGER_SCHEMA)
+            df = empty_frame(self.spark, LEDGER_SCHEMA)
         if layer is not None:
             df = df.where(F.col("layer") == layer)
         latest = latest_versions(

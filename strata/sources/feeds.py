@@ -139,19 +139,51 @@ def feed(name: str) -> Feed:
         raise ValueError(f"unknown feed {name!r}; expected one of {sorted(FEEDS)}") from None
 
 
+# The two listings: landed CSV files, and objects written to the layers.
+LANDED_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("batch_id", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("header_line", T.StringType()),
+        T.StructField("size_bytes", T.LongType()),
+        T.StructField("landed_at", T.TimestampType()),
+    ]
+)
+LAYER_OBJECTS_SCHEMA = T.StructType(
+    [
+        T.StructField("object_path", T.StringType()),
+        T.StructField("size_bytes", T.LongType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]
+)
+
+
+def feed_table_schema(spec: Feed) -> T.StructType:
+    """A feed table's stored schema: declared columns plus ``source_file``."""
+    return T.StructType([*spec.schema.fields, T.StructField("source_file", T.StringType())])
+
+
+def table_schema(name: str) -> T.StructType | None:
+    """The declared schema of a known table, or None."""
+    if name in FEEDS:
+        return feed_table_schema(FEEDS[name])
+    return {"landed_files": LANDED_FILES_SCHEMA, "layer_objects": LAYER_OBJECTS_SCHEMA}.get(name)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """A table stored as ``<root>/<name>.parquet``, read with its declared
+    schema when it has one (no schema-inference pass over the files)."""
+    schema = table_schema(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A feed table as landed: declared columns plus ``source_file``."""
     spec = feed(name)
-    df = read_table(spark, root, name)
-    return df.select(
-        *[F.col(c).cast(t).alias(c) for c, t in spec.columns],
-        F.col("source_file").cast("string").alias("source_file"),
-    )
+    return read_table(spark, root, name).select(*spec.names, "source_file")
 
 
 def with_lineage(df: DataFrame, path_column: str = "source_file") -> DataFrame:
