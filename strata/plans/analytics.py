@@ -109,6 +109,9 @@ def approx_distinct_customers_by_state(
     sketch error at all.
     """
     fact = SalesModel(spark, root).fact_sales.select("batch_id", "state_partition", "customer_id")
+    # Both passes read this narrow projection; checkpointing it keeps the
+    # fact table from being computed twice.
+    fact = fact.checkpoint()
     keys = ["batch_id", "state_partition"]
     estimate = fact.groupBy(*keys).agg(F.approx_count_distinct("customer_id", rsd).alias("estimate"))
     small = estimate.where(F.col("estimate") < exact_below).select(*keys)

@@ -24,6 +24,8 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    from strata.session import configure
+
     scratch = tempfile.mkdtemp(prefix="strata-tests-")
     session = (
         SparkSession.builder.master("local[*]")
@@ -36,6 +38,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    configure(session)
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session

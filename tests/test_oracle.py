@@ -102,10 +102,11 @@ def test_job_matches_sql(spark, data_dir, name, scale):
     assert_same(job(spark, tables), duck(tables, sql))
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(WRITING_JOBS))
-def test_writing_job_matches_sql(spark, data_dir, name):
+def test_writing_job_matches_sql(spark, data_dir, name, scale):
     job, sql = WRITING_JOBS[name]
-    tables = str(data_dir / "sf0.001")
+    tables = str(data_dir / scale)
     assert_same(job(spark, tables), duck(tables, sql))
 
 
