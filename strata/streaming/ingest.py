@@ -45,7 +45,12 @@ def feed_stream(
         .option("latestFirst", False)
     )
     if file_format == "csv":
-        reader = reader.option("header", True).option("mode", "PERMISSIVE")
+        # One fixed schema: a file whose header names differ from it fails
+        # the stream instead of binding values to the wrong columns.
+        reader = reader.option("header", True).option("enforceSchema", False).option("mode", "PERMISSIVE")
+    if not source_file_column:
+        # Batch folders are plain names, not key=value: look into them.
+        reader = reader.option("recursiveFileLookup", True).option("pathGlobFilter", f"*.{file_format}")
     rows = reader.format(file_format).load(source_dir)
     if not source_file_column:
         rows = rows.withColumn("source_file", F.col("_metadata.file_path"))
