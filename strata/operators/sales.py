@@ -36,23 +36,6 @@ FACT_COLUMNS = [
     "state_partition",
 ]
 
-SALES_LINE_COLUMNS = [
-    "order_id",
-    "customer_id",
-    "customer_name",
-    "customer_city",
-    "customer_state",
-    "order_date",
-    "order_status",
-    "product_id",
-    "product_name",
-    "quantity",
-    "unit_price",
-    "total_sales",
-    "batch_id",
-    "order_item_id",
-]
-
 
 def not_cancelled(status: str = "order_status") -> Column:
     """Status neither NULL nor exactly 'CANCELLED' (case and spaces count)."""

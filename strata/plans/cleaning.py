@@ -22,10 +22,6 @@ from strata.operators.silver import clean_feed
 from strata.sources.landing import union_by_name
 from strata.sources.feeds import ORDER_ITEMS, ORDERS, read_feed
 
-ITEM_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "unit_price", "source_file"]
-ORDER_COLUMNS = ["order_id", "order_date", "customer_id", "total_amount", "order_status", "source_file"]
-
-
 # -- bronze shape --------------------------------------------------------------
 
 

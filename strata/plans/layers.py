@@ -7,7 +7,8 @@ folder.  Each stage
   (only batch names reach the driver),
 * computes all of them in one plan keyed by ``batch_id``,
 * writes them with partition overwrite, and
-* appends ledger rows only after the data is written.
+* appends the stage's ledger rows in one write, only after all its data
+  is written.
 
 A re-run with no new input finds nothing pending and changes nothing; a
 run that stopped midway leaves its batches pending and the next run
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,18 +116,25 @@ class Warehouse:
             pending.setdefault(r["table_name"], []).append(r["batch_id"])
         return {t: sorted(b) for t, b in pending.items()}
 
-    def _record(self, layer: str, counts: DataFrame, table: str, batches: list[str], run_id: str) -> None:
+    def _ledger_rows(self, counts: DataFrame, table: str, batches: list[str]) -> DataFrame:
         """Ledger rows for every processed batch, 0 where nothing was written."""
         expected = values_frame(self.spark, "batch_id", batches)
-        rows = expected.join(counts, "batch_id", "left").select(
+        return expected.join(counts, "batch_id", "left").select(
             F.lit(table).alias("table_name"),
             "batch_id",
-            F.coalesce("row_count", F.lit(0)).alias("row_count"),
-            F.coalesce("quarantined", F.lit(0)).alias("quarantined")
+            F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+            F.coalesce("quarantined", F.lit(0)).cast("bigint").alias("quarantined")
             if "quarantined" in counts.columns
-            else F.lit(0).alias("quarantined"),
+            else F.lit(0).cast("bigint").alias("quarantined"),
         )
-        self.ledger.append(rows, layer, run_id)
+
+    def _commit(self, layer: str, rows: list[DataFrame], run_id: str) -> None:
+        """Append a stage's ledger rows in one write, after all its data.
+
+        If the run stops before this, every batch of the stage stays pending
+        and is rewritten (partition overwrite) by the next run."""
+        if rows:
+            self.ledger.append(reduce(DataFrame.unionByName, rows), layer, run_id)
 
     def _written_counts(self, layer: str, name: str, batches: list[str]) -> DataFrame:
         return (
@@ -149,6 +158,7 @@ class Warehouse:
         run_id = _run_id()
         landed = landed_files.select("table_name", "batch_id").distinct()
         pending = self._pending("bronze", landed)
+        done = []
         for name in FEED_ORDER:
             batches = pending.get(name, [])
             if not batches:
@@ -161,7 +171,8 @@ class Warehouse:
                 continue
             rows = with_lineage(source).where(_isin("batch_id", batches))
             write_partitions(rows.select(*bronze_schema(name).names, "batch_id"), self.table_path("bronze", name), ["batch_id"])
-            self._record("bronze", self._written_counts("bronze", name, batches), name, batches, run_id)
+            done.append(self._ledger_rows(self._written_counts("bronze", name, batches), name, batches))
+        self._commit("bronze", done, run_id)
         return self.ledger.read("bronze").select("table_name", "batch_id", "row_count")
 
     # -- bronze -> silver -----------------------------------------------------
@@ -209,6 +220,7 @@ class Warehouse:
 
     def _write_silver(self, bronze, pending, run_id: str, replace: bool) -> None:
         frames = self._silver_frames(bronze, pending)
+        done = []
         for name in FEED_ORDER:
             if name not in frames:
                 continue
@@ -231,7 +243,8 @@ class Warehouse:
                     write_partitions(rejected.select(*cols), qpath, ["batch_id"])
                 q = self._written_counts("quarantine", name, batches).withColumnRenamed("row_count", "quarantined")
                 counts = counts.join(q, "batch_id", "full")
-            self._record("silver", counts, name, batches, run_id)
+            done.append(self._ledger_rows(counts, name, batches))
+        self._commit("silver", done, run_id)
 
     # -- silver -> gold -------------------------------------------------------
     def _silver_tables(self) -> dict[str, DataFrame]:
@@ -278,7 +291,8 @@ class Warehouse:
         if batches:
             fact = self._fact(s, batches)
             write_partitions(fact, self.table_path("gold", "fact_sales"), ["batch_id", "state_partition"])
-            self._record("gold", self._written_counts("gold", "fact_sales", batches), "fact_sales", batches, run_id)
+            counts = self._written_counts("gold", "fact_sales", batches)
+            self._commit("gold", [self._ledger_rows(counts, "fact_sales", batches)], run_id)
         return self.read_layer("gold", "fact_sales")
 
     # -- all stages, replay ----------------------------------------------------
@@ -298,9 +312,8 @@ class Warehouse:
         s = self._silver_tables()
         fact = self._fact(s, [batch_id])
         replace_batch(fact, self.table_path("gold", "fact_sales"), batch_id, ["state_partition"])
-        self._record(
-            "gold", self._written_counts("gold", "fact_sales", [batch_id]), "fact_sales", [batch_id], run_id
-        )
+        counts = self._written_counts("gold", "fact_sales", [batch_id])
+        self._commit("gold", [self._ledger_rows(counts, "fact_sales", [batch_id])], run_id)
         return self.read_layer("gold", "fact_sales").where(F.col("batch_id") == batch_id)
 
 

@@ -46,7 +46,6 @@ class Feed:
     key: str
     columns: tuple[tuple[str, str], ...]
     parent: Parent | None = None
-    file_prefix: str = ""
 
     @property
     def names(self) -> list[str]:
@@ -86,7 +85,6 @@ CUSTOMERS = Feed(
         ("city", "string"),
         ("state", "string"),
     ),
-    file_prefix="customers",
 )
 ORDERS = Feed(
     name="raw_orders",
@@ -99,7 +97,6 @@ ORDERS = Feed(
         ("order_status", "string"),
     ),
     parent=Parent("customer_id", "raw_customers", "customer_id"),
-    file_prefix="orders",
 )
 ORDER_ITEMS = Feed(
     name="raw_order_items",
@@ -112,7 +109,6 @@ ORDER_ITEMS = Feed(
         ("unit_price", "decimal(12,2)"),
     ),
     parent=Parent("order_id", "raw_orders", "order_id"),
-    file_prefix="order_items",
 )
 PRODUCTS = Feed(
     name="raw_products",
@@ -123,7 +119,6 @@ PRODUCTS = Feed(
         ("category", "string"),
         ("price", "decimal(12,2)"),
     ),
-    file_prefix="products",
 )
 
 FEEDS: dict[str, Feed] = {f.name: f for f in (CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS)}
