@@ -71,13 +71,15 @@ def keep_with_parent(df: DataFrame, column: str, parent: DataFrame, parent_key:
     A semi join: a parent sent many times never multiplies a child, and a
     NULL reference never matches.
     """
-    return df.join(parent_keys(parent, parent_key, column), on=column, how="left_semi")
+    kept = df.join(parent_keys(parent, parent_key, column), on=column, how="left_semi")
+    return kept.select(*df.columns)
 
 
 def drop_with_parent(df: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows whose ``column`` is NULL or matches no parent (the complement of
     :func:`keep_with_parent`)."""
-    return df.join(parent_keys(parent, parent_key, column), on=column, how="left_anti")
+    dropped = df.join(parent_keys(parent, parent_key, column), on=column, how="left_anti")
+    return dropped.select(*df.columns)
 
 
 def negative_quantity(quantity: str = "quantity") -> Column:
