@@ -109,7 +109,7 @@ class Warehouse:
     def _pending(self, layer: str, candidates: DataFrame) -> dict[str, list[str]]:
         """(table -> sorted batch ids) present in ``candidates`` but not yet
         in ``layer``'s ledger.  Only batch names are collected."""
-        done = self.ledger.read(layer).select("table_name", "batch_id")
+        done = self.ledger.read(layer).where(F.col("row_count").isNotNull()).select("table_name", "batch_id")
         rows = candidates.join(done, ["table_name", "batch_id"], "left_anti").distinct().collect()
         pending: dict[str, list[str]] = {}
         for r in rows:
@@ -297,14 +297,41 @@ class Warehouse:
 
     # -- all stages, replay ----------------------------------------------------
     def run(self, feeds: FeedSource, landed_files: DataFrame) -> DataFrame:
-        """Bronze, then silver, then gold over everything landed."""
+        """Finish any replay that stopped halfway, then bronze, silver and
+        gold over everything landed."""
+        for batch_id in self.reopened_batches():
+            self.replay(batch_id)
         self.load_bronze(feeds, landed_files)
         self.load_silver()
         return self.load_gold()
 
+    def reopen(self, batch_id: str) -> None:
+        """Mark a batch as open in silver and gold (a ledger row with a NULL
+        count).  A replay does this before it clears any folder, so if it
+        stops halfway the next :meth:`run` replays the batch again."""
+        opened = values_frame(self.spark, "batch_id", [batch_id])
+        for layer, tables in (("silver", FEED_ORDER), ("gold", ("fact_sales",))):
+            marks = [
+                opened.select(F.lit(t).alias("table_name"), "batch_id", F.lit(None).cast("bigint").alias("row_count"))
+                for t in tables
+            ]
+            self._commit(layer, marks, _run_id())
+
+    def reopened_batches(self) -> list[str]:
+        """Batches whose newest silver or gold ledger row is still open."""
+        rows = (
+            self.ledger.read()
+            .where(F.col("layer").isin("silver", "gold") & F.col("row_count").isNull())
+            .select("batch_id")
+            .distinct()
+            .collect()
+        )
+        return sorted(r["batch_id"] for r in rows)
+
     def replay(self, batch_id: str, bronze: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """Recompute silver, quarantine and gold of one batch and replace
         their folders completely; other batches are untouched."""
+        self.reopen(batch_id)
         run_id = _run_id()
         bronze = dict(bronze) if bronze is not None else self._bronze_tables()
         pending = {name: [batch_id] for name in FEED_ORDER}

@@ -141,8 +141,9 @@ class Ledger:
 
     A ledger row is appended only after its batch's data is written, so a
     run that stops midway leaves the batch pending and the next run
-    rewrites it (partition overwrite: no duplicates).  A replay rewrites the
-    batch's rows; the newest row per (layer, table, batch) counts.
+    rewrites it (partition overwrite: no duplicates).  A replay first
+    appends a row with a NULL count (the batch is open again), then the
+    final rows; the newest row per (layer, table, batch) counts.
     """
 
     def __init__(self, spark: SparkSession, warehouse: str):
@@ -167,7 +168,7 @@ class Ledger:
             F.col("table_name").cast("string"),
             F.col("batch_id").cast("string"),
             F.col("row_count").cast("bigint"),
-            F.coalesce(F.col("quarantined"), F.lit(0)).cast("bigint").alias("quarantined")
+            F.col("quarantined").cast("bigint").alias("quarantined")
             if "quarantined" in rows.columns
             else F.lit(0).cast("bigint").alias("quarantined"),
             F.lit(run_id).alias("run_id"),

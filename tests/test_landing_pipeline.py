@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans.layers import Warehouse
+from strata.plans.tables import replace_batch
 from strata.sources.feeds import FEED_ORDER, FEEDS, with_lineage
 from strata.sources.landing import csv_feed_reader, list_landed_files, read_landed_csv
 
@@ -210,3 +211,16 @@ def test_batch_without_products_stays_pending(spark, tmp_path):
     assert {r["batch_id"] for r in fact.collect()} == {"20250101"}
     gold_batches = {r["batch_id"] for r in wh.ledger.read("gold").collect()}
     assert gold_batches == {"20250101"}
+
+
+def test_replay_stopped_halfway_is_finished_by_the_next_run(spark, landing, tmp_path):
+    feeds, landed = landing_inputs(spark, landing)
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    wh.run(feeds, landed)
+    # a replay that stopped right after reopening the batch (and clearing its gold folder)
+    wh.reopen("20250102")
+    replace_batch(wh.read_layer("gold", "fact_sales").limit(0), wh.table_path("gold", "fact_sales"), "20250102")
+    assert wh.reopened_batches() == ["20250102"]
+    fact = wh.run(feeds, landed)
+    assert wh.reopened_batches() == []
+    assert fact_rows(fact) == EXPECTED_FACT
