@@ -18,7 +18,7 @@ from strata.functions.dates import batch_date, parse_order_date
 from strata.functions.lineage import batch_of
 from strata.functions.money import line_total
 from strata.operators import quality, sales
-from strata.plans.model import SalesModel
+from strata.plans.stored import open_model
 from strata.plans.sql_fragments import BATCH_SQL, order_date_sql, with_sales, with_silver
 from strata.sources.feeds import FEED_ORDER, FEEDS, read_bronze_feed, read_feed, read_table
 
@@ -34,7 +34,7 @@ def _count(name: str):
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: orders, revenue, lines, first and last order date, batches."""
-    fact = SalesModel(spark, root).fact_sales
+    fact = open_model(spark, root).fact_sales
     return fact.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("orders"),
         F.sum("order_total").cast(MONEY).alias("revenue"),
@@ -54,7 +54,7 @@ CUSTOMER_LIFETIME_VALUE_SQL = with_sales(
 
 def customer_order_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Histogram: how many customers placed exactly n orders."""
-    fact = SalesModel(spark, root).fact_sales
+    fact = open_model(spark, root).fact_sales
     per_customer = fact.groupBy("customer_id").agg(F.count_distinct("order_id").alias("orders_per_customer"))
     return per_customer.groupBy("orders_per_customer").agg(_count("customers"))
 
@@ -68,7 +68,7 @@ CUSTOMER_ORDER_FREQUENCY_SQL = with_sales(
 
 def daily_sales_by_order_date(spark: SparkSession, root: str) -> DataFrame:
     """Orders, batches and revenue by the order's own date."""
-    fact = SalesModel(spark, root).fact_sales
+    fact = open_model(spark, root).fact_sales
     return fact.groupBy("order_date").agg(
         _count("orders"),
         F.count_distinct("batch_id").alias("batches"),
@@ -83,7 +83,7 @@ DAILY_SALES_BY_ORDER_DATE_SQL = with_sales(
 
 
 def revenue_by_state_batch(spark: SparkSession, root: str) -> DataFrame:
-    fact = SalesModel(spark, root).fact_sales
+    fact = open_model(spark, root).fact_sales
     return fact.groupBy("batch_id", "state_partition").agg(
         _count("orders"),
         F.sum("order_count").alias("lines"),
@@ -108,7 +108,7 @@ def approx_distinct_customers_by_state(
     exactly from their (group, customer) pairs, so small groups carry no
     sketch error at all.
     """
-    fact = SalesModel(spark, root).fact_sales.select("batch_id", "state_partition", "customer_id")
+    fact = open_model(spark, root).fact_sales.select("batch_id", "state_partition", "customer_id")
     # Both passes read this narrow projection; checkpointing it keeps the
     # fact table from being computed twice.
     fact = fact.checkpoint()
@@ -147,7 +147,7 @@ def order_total_quantiles(spark: SparkSession, root: str, accuracy: int = 10000)
     rank error is at most n / ``accuracy``; each result is one of the
     group's values.
     """
-    fact = SalesModel(spark, root).fact_sales.where(F.col("order_total").isNotNull())
+    fact = open_model(spark, root).fact_sales.where(F.col("order_total").isNotNull())
     q = F.percentile_approx(F.col("order_total").cast("double"), [0.5, 0.9, 0.99], accuracy)
     agg = fact.groupBy("state_partition").agg(_count("orders"), q.alias("q"))
     return agg.select(
@@ -167,7 +167,7 @@ def basket_pairs(spark: SparkSession, root: str) -> DataFrame:
     count per pair combines map-side.  Adaptive execution splits a skewed
     basket partition across tasks.
     """
-    lines = SalesModel(spark, root).sales_lines
+    lines = open_model(spark, root).sales_lines
     baskets = lines.select("batch_id", "order_id", "product_id").distinct()
     a = baskets.select("batch_id", "order_id", F.col("product_id").alias("product_a"))
     b = baskets.select("batch_id", "order_id", F.col("product_id").alias("product_b"))
@@ -188,7 +188,7 @@ BASKET_PAIRS_SQL = with_sales(
 
 
 def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
-    m = SalesModel(spark, root)
+    m = open_model(spark, root)
     lines = sales.sales_lines(
         m.silver_orders, m.silver_order_items, m.silver_products, m.silver_customers, ("category",)
     )
@@ -211,7 +211,7 @@ def top_products_by_revenue(spark: SparkSession, root: str, n: int = 10) -> Data
     ``orderBy(...).limit(n)`` runs as a per-partition top-k merged on one
     task, so only ``n`` rows per partition travel.
     """
-    lines = SalesModel(spark, root).sales_lines
+    lines = open_model(spark, root).sales_lines
     per_product = lines.groupBy("product_id").agg(
         F.coalesce(F.sum("total_sales"), F.lit(0)).cast(MONEY).alias("revenue"),
         F.coalesce(F.sum(F.col("quantity").cast("bigint")), F.lit(0)).alias("units"),
@@ -232,7 +232,7 @@ TOP_PRODUCTS_BY_REVENUE_SQL = with_sales(
 
 
 def status_mix_by_batch(spark: SparkSession, root: str) -> DataFrame:
-    orders = SalesModel(spark, root).silver_orders
+    orders = open_model(spark, root).silver_orders
     return orders.groupBy("batch_id", "order_status").agg(_count("orders"))
 
 
@@ -243,7 +243,7 @@ STATUS_MIX_BY_BATCH_SQL = with_silver(
 
 def late_orders(spark: SparkSession, root: str) -> DataFrame:
     """Silver orders whose order date is at least a day before their batch."""
-    orders = SalesModel(spark, root).silver_orders
+    orders = open_model(spark, root).silver_orders
     dated = orders.select(
         "batch_id",
         "order_id",
@@ -266,7 +266,7 @@ LATE_ORDERS_SQL = with_silver(
 
 def order_amount_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Silver orders whose sent total differs from the sum of their lines."""
-    m = SalesModel(spark, root)
+    m = open_model(spark, root)
     sums = m.silver_order_items.groupBy("batch_id", "order_id").agg(
         F.sum(line_total()).cast(MONEY).alias("lines_total")
     )
@@ -293,7 +293,7 @@ ORDER_AMOUNT_RECONCILIATION_SQL = with_silver(
 
 def return_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Share of each product's checked lines quarantined as returns."""
-    checked = SalesModel(spark, root).checked_items.where(F.col("product_id").isNotNull())
+    checked = open_model(spark, root).checked_items.where(F.col("product_id").isNotNull())
     neg = F.col("quantity") < 0
     agg = checked.groupBy("product_id").agg(
         _count("lines"),
@@ -313,7 +313,7 @@ RETURN_RATE_BY_PRODUCT_SQL = with_silver(
 
 def price_deviation_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Charged prices against the same batch's catalogue price, per product."""
-    m = SalesModel(spark, root)
+    m = open_model(spark, root)
     lines = m.silver_order_items.where(F.col("unit_price").isNotNull()).select(
         "batch_id", "product_id", "unit_price"
     )
@@ -343,7 +343,7 @@ PRICE_DEVIATION_BY_PRODUCT_SQL = with_silver(
 
 def unknown_products_report(spark: SparkSession, root: str) -> DataFrame:
     """Silver lines gold drops because the batch's catalogue lacks the product."""
-    m = SalesModel(spark, root)
+    m = open_model(spark, root)
     catalogue = m.silver_products.select("batch_id", "product_id")
     unmatched = m.silver_order_items.join(catalogue, ["batch_id", "product_id"], "left_anti")
     counts = unmatched.groupBy("batch_id", "product_id").agg(_count("lines"))
@@ -372,7 +372,7 @@ def _batch_counts(df: DataFrame, name: str) -> DataFrame:
 
 def ready_batches(spark: SparkSession, root: str) -> DataFrame:
     """Per batch: silver orders, lines and products, and whether gold may run."""
-    m = SalesModel(spark, root)
+    m = open_model(spark, root)
     batches = reduce(
         DataFrame.union, [m.bronze(name).select("batch_id") for name in FEED_ORDER]
     ).distinct()
@@ -401,7 +401,7 @@ READY_BATCHES_SQL = with_silver(
 
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts per order batch at each stage from raw orders to fact rows."""
-    m = SalesModel(spark, root)
+    m = open_model(spark, root)
     base = _batch_counts(m.bronze("raw_orders"), "orders_read")
     stages = [
         _batch_counts(m.silver_orders, "silver_orders"),
@@ -561,7 +561,7 @@ def state_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
     The window runs per state over that state's batches only, so each
     window partition holds one row per batch, however large the data.
     """
-    fact = SalesModel(spark, root).fact_sales
+    fact = open_model(spark, root).fact_sales
     per_batch = fact.groupBy("state_partition", "batch_id").agg(
         F.sum("order_total").cast(MONEY).alias("revenue"), _count("orders")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions.lineage import batch_of
 from strata.functions.money import line_total
 from strata.operators import quality
-from strata.plans.model import SalesModel
+from strata.plans.stored import open_model
 from strata.plans.sql_fragments import BATCH_SQL, FILE_TIME_SQL, with_silver
 from strata.operators.silver import clean_feed
 from strata.sources.landing import union_by_name
@@ -27,7 +27,7 @@ from strata.sources.feeds import ORDER_ITEMS, ORDERS, read_feed
 
 def add_file_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """Every order line with its batch and file extract time (bronze shape)."""
-    return SalesModel(spark, root).bronze("raw_order_items")
+    return open_model(spark, root).bronze("raw_order_items")
 
 
 ADD_FILE_TIMESTAMP_SQL = (
@@ -45,7 +45,7 @@ DROP_NULL_KEYS_SQL = "SELECT * FROM raw_orders WHERE order_id IS NOT NULL"
 
 def dedup_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Latest version of each order line per batch; the NULL id is a group."""
-    return quality.dedup_by_key(SalesModel(spark, root).bronze("raw_order_items"), ORDER_ITEMS)
+    return quality.dedup_by_key(open_model(spark, root).bronze("raw_order_items"), ORDER_ITEMS)
 
 
 DEDUP_BY_KEY_SQL = (
@@ -118,23 +118,23 @@ LINE_TOTAL_SQL = (
 
 
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:
-    return SalesModel(spark, root).silver_customers
+    return open_model(spark, root).silver_customers
 
 
 def silver_products(spark: SparkSession, root: str) -> DataFrame:
-    return SalesModel(spark, root).silver_products
+    return open_model(spark, root).silver_products
 
 
 def silver_orders(spark: SparkSession, root: str) -> DataFrame:
-    return SalesModel(spark, root).silver_orders
+    return open_model(spark, root).silver_orders
 
 
 def silver_order_items(spark: SparkSession, root: str) -> DataFrame:
-    return SalesModel(spark, root).silver_order_items
+    return open_model(spark, root).silver_order_items
 
 
 def quarantined_items(spark: SparkSession, root: str) -> DataFrame:
-    return SalesModel(spark, root).quarantined_items
+    return open_model(spark, root).quarantined_items
 
 
 SILVER_CUSTOMERS_SQL = with_silver("SELECT * FROM silver_customers")
@@ -146,7 +146,7 @@ QUARANTINED_ITEMS_SQL = with_silver("SELECT * FROM quarantined_items")
 
 def orphan_orders_report(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated orders that the customer check removes, with the reason."""
-    m = SalesModel(spark, root)
+    m = open_model(spark, root)
     candidates = clean_feed(m.bronze("raw_orders"), ORDERS)
     dropped = quality.drop_with_parent(candidates, "customer_id", m.bronze("raw_customers"), "customer_id")
     return dropped.select(

@@ -12,29 +12,30 @@ from pyspark.sql import functions as F
 from strata.functions.dates import format_date_key, parse_order_date
 from strata.functions.states import DEFAULT_STATE, state_partition
 from strata.operators import sales
-from strata.plans.model import SalesModel
+from strata.plans.stored import open_model
 from strata.plans.sql_fragments import order_date_sql, with_sales, with_silver
 from strata.sources.feeds import read_feed
 
 
 def sales_lines(spark: SparkSession, root: str) -> DataFrame:
     """Line-level sales of non-cancelled silver orders, joined within batch."""
-    return SalesModel(spark, root).sales_lines
+    return open_model(spark, root).sales_lines
 
 
 SALES_LINES_SQL = with_sales("SELECT * EXCLUDE (category) FROM sales_lines")
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
-    """The order-level fact table, computed without writing it."""
-    return SalesModel(spark, root).fact_sales
+    """The order-level fact table: derived from the feed tables, or read as
+    stored when ``root`` is a warehouse folder."""
+    return open_model(spark, root).fact_sales
 
 
 FACT_SALES_SQL = with_sales("SELECT * FROM fact_sales")
 
 
 def join_order_items(spark: SparkSession, root: str) -> DataFrame:
-    m = SalesModel(spark, root)
+    m = open_model(spark, root)
     return sales.join_order_items(m.silver_orders, m.silver_order_items).select(
         "batch_id", "order_id", "customer_id", "order_status", "order_item_id", "product_id", "quantity", "unit_price"
     )
@@ -48,7 +49,7 @@ JOIN_ORDER_ITEMS_SQL = with_silver(
 
 
 def join_products(spark: SparkSession, root: str) -> DataFrame:
-    m = SalesModel(spark, root)
+    m = open_model(spark, root)
     return sales.join_products(m.silver_order_items, m.silver_products).select(
         "batch_id", "order_item_id", "order_id", "product_id", "product_name", "category", "quantity", "unit_price"
     )
@@ -62,7 +63,7 @@ JOIN_PRODUCTS_SQL = with_silver(
 
 
 def join_customers(spark: SparkSession, root: str) -> DataFrame:
-    m = SalesModel(spark, root)
+    m = open_model(spark, root)
     return sales.join_customers(m.silver_orders, m.silver_customers).select(
         "batch_id", "order_id", "customer_id", "customer_name", "customer_city", "customer_state"
     )
@@ -77,7 +78,7 @@ JOIN_CUSTOMERS_SQL = with_silver(
 
 def order_totals(spark: SparkSession, root: str) -> DataFrame:
     """Exact total, line count and units per (batch, order) of silver lines."""
-    return sales.order_totals(SalesModel(spark, root).silver_order_items)
+    return sales.order_totals(open_model(spark, root).silver_order_items)
 
 
 ORDER_TOTALS_SQL = with_silver(
@@ -88,7 +89,7 @@ ORDER_TOTALS_SQL = with_silver(
 
 def exclude_cancelled(spark: SparkSession, root: str) -> DataFrame:
     """Silver orders whose status is neither NULL nor exactly CANCELLED."""
-    return sales.exclude_cancelled(SalesModel(spark, root).silver_orders)
+    return sales.exclude_cancelled(open_model(spark, root).silver_orders)
 
 
 EXCLUDE_CANCELLED_SQL = with_silver("SELECT * FROM silver_orders WHERE order_status <> 'CANCELLED'")
@@ -96,7 +97,7 @@ EXCLUDE_CANCELLED_SQL = with_silver("SELECT * FROM silver_orders WHERE order_sta
 
 def default_state(spark: SparkSession, root: str, default: str = DEFAULT_STATE) -> DataFrame:
     """Silver customers with the gold partition their state routes to."""
-    c = SalesModel(spark, root).silver_customers
+    c = open_model(spark, root).silver_customers
     return c.select("batch_id", "customer_id", "state", state_partition("state", default).alias("state_partition"))
 
 
@@ -108,7 +109,7 @@ DEFAULT_STATE_SQL = with_silver(
 
 def filter_by_state(spark: SparkSession, root: str, partition: str = DEFAULT_STATE) -> DataFrame:
     """The fact rows of one state partition."""
-    return SalesModel(spark, root).fact_sales.where(F.col("state_partition") == F.lit(partition))
+    return open_model(spark, root).fact_sales.where(F.col("state_partition") == F.lit(partition))
 
 
 FILTER_BY_STATE_SQL = with_sales("SELECT * FROM fact_sales WHERE state_partition = 'Unknown'")
@@ -116,7 +117,7 @@ FILTER_BY_STATE_SQL = with_sales("SELECT * FROM fact_sales WHERE state_partition
 
 def distinct_values(spark: SparkSession, root: str) -> DataFrame:
     """Distinct customer states among sales lines (NULL is a value) with counts."""
-    lines = SalesModel(spark, root).sales_lines
+    lines = open_model(spark, root).sales_lines
     return lines.groupBy("customer_state").agg(F.count(F.lit(1)).alias("lines"))
 
 
@@ -127,7 +128,7 @@ DISTINCT_VALUES_SQL = with_sales(
 
 def missing_state_count(spark: SparkSession, root: str) -> DataFrame:
     """Per batch with sales lines: lines whose customer state is missing."""
-    lines = SalesModel(spark, root).sales_lines
+    lines = open_model(spark, root).sales_lines
     return lines.groupBy("batch_id").agg(
         F.count_if(F.col("customer_state").isNull()).alias("lines")
     )
@@ -141,7 +142,7 @@ MISSING_STATE_COUNT_SQL = with_sales(
 def preview_rows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The first ``n`` fact rows by (batch_id, order_id): a top-k, not a scan
     of everything on one task."""
-    return SalesModel(spark, root).fact_sales.orderBy("batch_id", "order_id").limit(n)
+    return open_model(spark, root).fact_sales.orderBy("batch_id", "order_id").limit(n)
 
 
 PREVIEW_ROWS_SQL = with_sales("SELECT * FROM fact_sales ORDER BY batch_id, order_id LIMIT 20")

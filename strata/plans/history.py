@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.operators.graph import connected_components
 from strata.operators.history import change_history, latest_versions
 from strata.plans import tables
-from strata.plans.model import SalesModel
+from strata.plans.stored import open_model
 from strata.plans.sql_fragments import BATCH_SQL, FILE_TIME_SQL, with_silver
 from strata.sources.feeds import CUSTOMERS, ORDERS, read_bronze_feed, read_feed
 
@@ -75,7 +75,7 @@ CUSTOMER_DIMENSION_UPSERT_SQL = _latest_sql(
 
 def product_price_history(spark: SparkSession, root: str) -> DataFrame:
     """Runs of batches with an unchanged price per product (silver)."""
-    products = SalesModel(spark, root).silver_products
+    products = open_model(spark, root).silver_products
     h = change_history(products, "product_id", "batch_id", ["price"])
     return h.select(
         "product_id", "price", "valid_from", "valid_to", F.col("periods").alias("batches"), "is_current"
@@ -101,7 +101,7 @@ PRODUCT_PRICE_HISTORY_SQL = _history_sql("silver_products", "product_id", ["pric
 
 def customer_address_history(spark: SparkSession, root: str) -> DataFrame:
     """Runs of batches with the same address, city and state per customer."""
-    customers = SalesModel(spark, root).silver_customers
+    customers = open_model(spark, root).silver_customers
     h = change_history(customers, "customer_id", "batch_id", ["address", "city", "state"])
     return h.select("customer_id", "address", "city", "state", "valid_from", "valid_to", "is_current")
 
