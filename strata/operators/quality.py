@@ -65,13 +65,25 @@ def parent_keys(parent: DataFrame, key: str, as_name: str | None = None) -> Data
     return keys.distinct()
 
 
-def keep_with_parent(df: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+def keep_with_parent(
+    df: DataFrame, column: str, parent: DataFrame, parent_key: str, reduce_parent: bool = False
+) -> DataFrame:
     """Rows whose ``column`` equals the key of at least one parent row.
 
     A semi join: a parent sent many times never multiplies a child, and a
     NULL reference never matches.
+
+    With ``reduce_parent`` - for a small increment checked against a large
+    history - the parent is first cut down to the keys the increment
+    actually references.  That first join has the increment's distinct keys
+    on its build side, so adaptive execution can broadcast them when their
+    measured size is small and the history is scanned without a shuffle.
     """
-    kept = df.join(parent_keys(parent, parent_key, column), on=column, how="left_semi")
+    keys = parent_keys(parent, parent_key, column)
+    if reduce_parent:
+        wanted = df.select(column).where(F.col(column).isNotNull()).distinct()
+        keys = keys.join(wanted, column, "left_semi")
+    kept = df.join(keys, on=column, how="left_semi")
     return kept.select(*df.columns)
 
 

@@ -40,16 +40,23 @@ def silver_products(bronze_products: DataFrame) -> DataFrame:
     return clean_feed(bronze_products, PRODUCTS)
 
 
-def silver_orders(bronze_orders: DataFrame, bronze_customers: DataFrame) -> DataFrame:
-    """Latest order versions whose customer id was ever sent."""
+def silver_orders(bronze_orders: DataFrame, bronze_customers: DataFrame, increment: bool = False) -> DataFrame:
+    """Latest order versions whose customer id was ever sent.
+
+    ``increment`` says the orders are a few new batches checked against the
+    whole customer history (see ``keep_with_parent``)."""
     parent = ORDERS.parent
-    return keep_with_parent(clean_feed(bronze_orders, ORDERS), parent.column, bronze_customers, parent.key)
+    return keep_with_parent(
+        clean_feed(bronze_orders, ORDERS), parent.column, bronze_customers, parent.key, reduce_parent=increment
+    )
 
 
-def checked_items(bronze_items: DataFrame, bronze_orders: DataFrame) -> DataFrame:
+def checked_items(bronze_items: DataFrame, bronze_orders: DataFrame, increment: bool = False) -> DataFrame:
     """Latest line versions whose order id was ever sent (before quarantine)."""
     parent = ORDER_ITEMS.parent
-    return keep_with_parent(clean_feed(bronze_items, ORDER_ITEMS), parent.column, bronze_orders, parent.key)
+    return keep_with_parent(
+        clean_feed(bronze_items, ORDER_ITEMS), parent.column, bronze_orders, parent.key, reduce_parent=increment
+    )
 
 
 def split_items(checked: DataFrame) -> tuple[DataFrame, DataFrame]:

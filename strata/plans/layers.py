@@ -188,9 +188,9 @@ class Warehouse:
             elif name == "raw_products":
                 out[name] = (silver.silver_products(rows), None)
             elif name == "raw_orders":
-                out[name] = (silver.silver_orders(rows, bronze["raw_customers"]), None)
+                out[name] = (silver.silver_orders(rows, bronze["raw_customers"], increment=True), None)
             else:
-                checked = silver.checked_items(rows, bronze["raw_orders"]).checkpoint()
+                checked = silver.checked_items(rows, bronze["raw_orders"], increment=True).checkpoint()
                 out[name] = silver.split_items(checked)
         return out
 

@@ -80,6 +80,8 @@ def test_semi_join_never_multiplies(spark, rows, parents):
     got = keep_with_parent(df, "a", parent, "a").count()
     known = {p for p in parents if p is not None}
     assert got == sum(1 for r in rows if r[1] is not None and r[1] in known)
+    reduced = keep_with_parent(df, "a", parent, "a", reduce_parent=True)
+    assert sorted(reduced.collect(), key=repr) == sorted(keep_with_parent(df, "a", parent, "a").collect(), key=repr)
 
 
 @SLOW
