@@ -4,13 +4,17 @@ Used to group customer ids that share an e-mail address, following chains
 of shared addresses to a fixed point.  The graph is a table of
 (id, attribute) edges; every id starts labelled with itself and each round
 
-1. labels every attribute with the smallest label among its ids, then
-2. relabels every id with the smallest label among its attributes,
+1. labels every attribute with the smallest label among its ids,
+2. relabels every id with the smallest label among its attributes, and
+3. jumps: an id whose label is another id takes that id's label too,
 
-until no label changes.  Both steps are ``groupBy(...).agg(min(...))``,
-which combines map-side, so an attribute shared by a third of all ids is
-reduced inside each input task.  Labels are checkpointed every round so
-lineage and plan size stay constant however many rounds are needed.
+until no label changes.  The jump halves the distance labels still have to
+travel along a chain, so long chains of shared addresses settle in a number
+of rounds that grows with the logarithm of their length.  Steps 1 and 2 are
+``groupBy(...).agg(min(...))``, which combines map-side, so an attribute
+shared by a third of all ids is reduced inside each input task.  Labels are
+checkpointed every round so lineage and plan size stay constant however
+many rounds are needed.
 """
 
 from __future__ import annotations
@@ -40,9 +44,13 @@ def connected_components(
     for _ in range(max_rounds):
         attr_label = links.join(labels, node).groupBy(attribute).agg(F.min("label").alias("label"))
         via_attr = links.join(attr_label, attribute).groupBy(node).agg(F.min("label").alias("via"))
+        stepped = labels.join(via_attr, node, "left").select(
+            node, F.least("label", F.coalesce("via", "label")).alias("label"), F.col("label").alias("old")
+        )
+        targets = stepped.select(F.col(node).alias("__target"), F.col("label").alias("__jump"))
         updated = (
-            labels.join(via_attr, node, "left")
-            .select(node, F.least("label", F.coalesce("via", "label")).alias("label"), F.col("label").alias("old"))
+            stepped.join(targets, stepped["label"] == targets["__target"], "left")
+            .select(node, F.least("label", F.coalesce("__jump", "label")).alias("label"), "old")
             .checkpoint()
         )
         changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
