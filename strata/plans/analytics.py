@@ -583,3 +583,44 @@ STATE_REVENUE_TREND_SQL = with_sales(
     "state_partition ORDER BY batch_id) AS previous_revenue, revenue - lag(revenue) OVER (PARTITION BY "
     "state_partition ORDER BY batch_id) AS change FROM b"
 ).replace("\n, b AS", ", b AS")
+
+
+def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Status changes between consecutive versions of an order as sent.
+
+    The versions of an order are its distinct raw rows (repeats collapse
+    first, map-side), in send order: batch, file time, then the other
+    columns, ascending.  A transition is a pair of consecutive versions
+    whose statuses differ (NULL-safe, spelling exact) - a re-send later in
+    the same batch counts as well as one in a later batch.  Output per
+    (from_status, to_status): transitions and distinct orders with one.
+    Each window partition holds one order's distinct versions.
+    """
+    orders = open_model(spark, root).bronze("raw_orders").where(F.col("order_id").isNotNull())
+    versions = orders.select("order_id", *ORDER_SEND_ORDER).distinct()
+    w = Window.partitionBy("order_id").orderBy(*ORDER_SEND_ORDER)
+    steps = versions.select(
+        "order_id",
+        F.lag("order_status").over(w).alias("from_status"),
+        F.col("order_status").alias("to_status"),
+        F.lag("batch_id").over(w).isNotNull().alias("has_previous"),
+    )
+    changed = steps.where(F.col("has_previous") & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return changed.groupBy("from_status", "to_status").agg(
+        _count("transitions"), F.count_distinct("order_id").alias("orders")
+    )
+
+
+# Send order of an order's versions: batch, file time, then the other columns.
+ORDER_SEND_ORDER = ["batch_id", "timestamp", "source_file", "order_date", "customer_id", "total_amount", "order_status"]
+
+_SEND_ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in ORDER_SEND_ORDER)
+
+ORDER_STATUS_TRANSITIONS_SQL = with_silver(
+    ", v AS (SELECT DISTINCT order_id, batch_id, timestamp, source_file, order_date, customer_id, total_amount, "
+    "order_status FROM bronze_orders WHERE order_id IS NOT NULL), "
+    f"s AS (SELECT order_id, lag(order_status) OVER (PARTITION BY order_id ORDER BY {_SEND_ORDER_SQL}) AS from_status, "
+    f"order_status AS to_status, lag(batch_id) OVER (PARTITION BY order_id ORDER BY {_SEND_ORDER_SQL}) AS prev "
+    "FROM v) SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT order_id) AS orders "
+    "FROM s WHERE prev IS NOT NULL AND from_status IS DISTINCT FROM to_status GROUP BY 1, 2"
+).replace("\n, v AS", ", v AS")
