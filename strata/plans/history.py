@@ -50,18 +50,28 @@ LATEST_ORDERS_SQL = _latest_sql(
 
 
 def customer_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge customer rows into a current customer table.
-
-    The table lives in the session's shared checkpoint folder.  A merge
-    inserts new ids, replaces ids whose incoming version is later and keeps
-    the rest; it is idempotent and order-free, so merging batch by batch in
-    ascending order gives the same table as this single merge of every
-    landed row.
+    """Merge customer rows into a current customer table, in two loads.
+
+    The table lives in the session's shared checkpoint folder.  The older
+    half of the batches is merged first, then the newer half: new ids are
+    inserted, ids whose incoming version is later are replaced and all
+    other rows are kept.  The merge is idempotent and order-free, so the
+    result equals merging batch by batch or everything at once.  Only the
+    batch names reach the driver, to split the loads.
     """
     rows = read_bronze_feed(spark, root, "raw_customers").where(F.col("customer_id").isNotNull())
+    rows = rows.select("customer_id", *CUSTOMERS.value_columns, "batch_id", "timestamp", "source_file")
+    batches = sorted(r["batch_id"] for r in rows.select("batch_id").distinct().collect())
     path = tables.new_work_dir(spark, "customer_dimension")
     dim = tables.KeyedTable(spark, path, key="customer_id", order=CUSTOMER_VERSION)
-    dim.merge(rows.select("customer_id", *CUSTOMERS.value_columns, "batch_id", "timestamp", "source_file"))
+    if not batches:
+        dim.merge(rows)
+    else:
+        cut = batches[(len(batches) - 1) // 2]
+        dim.merge(rows.where(F.col("batch_id") <= cut))
+        newer = rows.where(F.col("batch_id") > cut)
+        if len(batches) > 1:
+            dim.merge(newer)
     return dim.read().select("customer_id", *CUSTOMERS.value_columns, "batch_id")
 
 
