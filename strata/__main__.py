@@ -28,11 +28,14 @@ REPORT_MODULES = (analytics, audits, cleaning, gold, history)
 
 
 def report_job(name: str):
-    """The report function called ``name`` (a public ``(spark, root)`` job)."""
-    for module in REPORT_MODULES:
-        job = getattr(module, name, None) or getattr(module, f"{name}_job", None)
-        if callable(job) and not name.startswith("_"):
-            return job
+    """The ``(spark, root)`` job called ``name`` (``NAME_job`` where a column
+    helper already has the plain name), defined in one of the job modules."""
+    if not name.startswith("_"):
+        for module in REPORT_MODULES:
+            for attr in (f"{name}_job", name):
+                job = getattr(module, attr, None)
+                if callable(job) and getattr(job, "__module__", None) == module.__name__:
+                    return job
     raise SystemExit(f"unknown report {name!r}")
 
 
