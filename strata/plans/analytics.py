@@ -624,3 +624,41 @@ ORDER_STATUS_TRANSITIONS_SQL = with_silver(
     "FROM v) SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT order_id) AS orders "
     "FROM s WHERE prev IS NOT NULL AND from_status IS DISTINCT FROM to_status GROUP BY 1, 2"
 ).replace("\n, v AS", ", v AS")
+
+
+def customer_churn_by_batch(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
+    """Per batch: customers with a fact row, and how many of them have none
+    in any of the next ``horizon`` batches (batches ranked as text).
+
+    ``churned`` is NULL for the last ``horizon`` batches, whose look-ahead is
+    not complete yet.  Batch ranks come from the distinct batches (one row
+    per batch, so the unpartitioned rank window is tiny); the per-customer
+    window holds one row per batch the customer ordered in.
+    """
+    fact = open_model(spark, root).fact_sales
+    active = fact.select("customer_id", "batch_id").distinct()
+    ranks = (
+        active.select("batch_id")
+        .distinct()
+        .select("batch_id", F.dense_rank().over(Window.orderBy("batch_id")).alias("rank"))
+        .withColumn("last_rank", F.max("rank").over(Window.partitionBy()))
+    )
+    ranked = active.join(ranks, "batch_id")
+    w = Window.partitionBy("customer_id").orderBy("rank")
+    gaps = ranked.withColumn("next_rank", F.lead("rank").over(w))
+    gone = F.col("next_rank").isNull() | (F.col("next_rank") - F.col("rank") > horizon)
+    complete = F.col("rank") + horizon <= F.col("last_rank")
+    return gaps.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.when(F.max(complete), F.count_if(gone)).alias("churned"),
+    )
+
+
+CUSTOMER_CHURN_BY_BATCH_SQL = with_sales(
+    ", a AS (SELECT DISTINCT customer_id, batch_id FROM fact_sales), "
+    "r AS (SELECT batch_id, dense_rank() OVER (ORDER BY batch_id) AS rank FROM (SELECT DISTINCT batch_id FROM a) x), "
+    "g AS (SELECT a.customer_id, a.batch_id, r.rank, lead(r.rank) OVER (PARTITION BY a.customer_id ORDER BY r.rank) "
+    "AS next_rank FROM a JOIN r USING (batch_id)) "
+    "SELECT batch_id, count(*) AS customers, CASE WHEN max(rank) + 3 <= (SELECT max(rank) FROM r) THEN "
+    "count(*) FILTER (WHERE next_rank IS NULL OR next_rank - rank > 3) END AS churned FROM g GROUP BY batch_id"
+).replace("\n, a AS", ", a AS")

@@ -77,6 +77,7 @@ CASES = {
     "layer_lag": (audits.layer_lag, audits.LAYER_LAG_SQL),
     "state_revenue_trend": (analytics.state_revenue_trend, analytics.STATE_REVENUE_TREND_SQL),
     "order_status_transitions": (analytics.order_status_transitions, analytics.ORDER_STATUS_TRANSITIONS_SQL),
+    "customer_churn_by_batch": (analytics.customer_churn_by_batch, analytics.CUSTOMER_CHURN_BY_BATCH_SQL),
     "latest_orders": (history.latest_orders, history.LATEST_ORDERS_SQL),
     "customer_dimension_upsert": (history.customer_dimension_upsert, history.CUSTOMER_DIMENSION_UPSERT_SQL),
     "product_price_history": (history.product_price_history, history.PRODUCT_PRICE_HISTORY_SQL),
