@@ -38,6 +38,7 @@ from strata.plans.model import SalesModel
 from strata.plans.sql_fragments import BATCH_SQL, with_sales, with_silver
 from strata.plans.tables import (
     Ledger,
+    read_parquet_or_none,
     new_work_dir,
     read_partitioned,
     replace_batch,
@@ -61,6 +62,9 @@ FACT_SCHEMA = T.StructType(
 )
 
 
+# Feeds that other feeds reference (customers for orders, orders for lines).
+PARENT_FEEDS = tuple(sorted({FEEDS[n].parent.feed for n in FEED_ORDER if FEEDS[n].parent is not None}))
+
 # Silver tables that must all have rows in a batch before gold may run it.
 GOLD_INPUTS = ("raw_orders", "raw_order_items", "raw_products")
 
@@ -171,13 +175,23 @@ class Warehouse:
                 continue
             rows = with_lineage(source).where(_isin("batch_id", batches))
             write_partitions(rows.select(*bronze_schema(name).names, "batch_id"), self.table_path("bronze", name), ["batch_id"])
+            if name in PARENT_FEEDS:
+                self._extend_key_table(name, batches)
             done.append(self._ledger_rows(self._written_counts("bronze", name, batches), name, batches))
         self._commit("bronze", done, run_id)
         return self.ledger.read("bronze").select("table_name", "batch_id", "row_count")
 
     # -- bronze -> silver -----------------------------------------------------
-    def _silver_frames(self, bronze: Mapping[str, DataFrame], batches: Mapping[str, list[str]]):
-        """Silver rows of the given batches; parent checks see all of bronze."""
+    def _silver_frames(
+        self,
+        bronze: Mapping[str, DataFrame],
+        batches: Mapping[str, list[str]],
+        parents: Mapping[str, DataFrame] | None = None,
+    ):
+        """Silver rows of the given batches.  Parent checks see every batch
+        of the parent feed: ``parents`` (the key tables) or else all of
+        ``bronze``."""
+        parents = parents or bronze
         out = {}
         for name in FEED_ORDER:
             if not batches.get(name):
@@ -188,15 +202,49 @@ class Warehouse:
             elif name == "raw_products":
                 out[name] = (silver.silver_products(rows), None)
             elif name == "raw_orders":
-                out[name] = (silver.silver_orders(rows, bronze["raw_customers"], increment=True), None)
+                out[name] = (silver.silver_orders(rows, parents["raw_customers"], increment=True), None)
             else:
-                checked = silver.checked_items(rows, bronze["raw_orders"], increment=True).checkpoint()
+                checked = silver.checked_items(rows, parents["raw_orders"], increment=True).checkpoint()
                 out[name] = silver.split_items(checked)
         return out
 
     def _bronze_tables(self) -> dict[str, DataFrame]:
         return {name: self.read_layer("bronze", name) for name in FEED_ORDER}
 
+    # -- parent key tables -----------------------------------------------------
+    def key_table(self, name: str) -> DataFrame:
+        """Distinct keys ever loaded into bronze for a parent feed.
+
+        Parent checks read this compact table instead of the key column of
+        every bronze batch; it is extended after each bronze load."""
+        key = FEEDS[name].key
+        schema = T.StructType([T.StructField(key, T.LongType())])
+        stored = read_parquet_or_none(self.spark, f"{self.path}/_keys/{name}", schema)
+        if stored is None:
+            return self.read_layer("bronze", name).select(key).where(F.col(key).isNotNull()).distinct()
+        return stored
+
+    def _extend_key_table(self, name: str, batches: list[str]) -> None:
+        """Append the keys of newly loaded batches that the table lacks.
+
+        The anti join makes this idempotent: a load that is redone after a
+        stop appends nothing twice.  The first extension of a warehouse
+        without a key table takes the keys of all of bronze."""
+        key = FEEDS[name].key
+        path = f"{self.path}/_keys/{name}"
+        schema = T.StructType([T.StructField(key, T.LongType())])
+        existing = read_parquet_or_none(self.spark, path, schema)
+        source = self.read_layer("bronze", name)
+        if existing is not None:
+            source = source.where(_isin("batch_id", batches))
+        new = source.select(key).where(F.col(key).isNotNull()).distinct()
+        if existing is not None:
+            new = new.join(existing, key, "left_anti")
+        new.write.mode("append").parquet(path)
+
+    def _parents(self) -> dict[str, DataFrame]:
+        return {name: self.key_table(name) for name in PARENT_FEEDS}
+
     def load_silver(self, bronze: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """Clean every bronze (table, batch) not yet in the silver ledger.
 
@@ -205,7 +253,8 @@ class Warehouse:
         given frames, their batches are taken from the rows.
         """
         run_id = _run_id()
-        if bronze is None:
+        stored = bronze is None
+        if stored:
             bronze = self._bronze_tables()
             candidates = self.ledger.read("bronze").select("table_name", "batch_id")
         else:
@@ -215,11 +264,11 @@ class Warehouse:
                 pairs = bronze[name].select(F.lit(name).alias("table_name"), "batch_id").distinct()
                 candidates = pairs if candidates is None else candidates.unionByName(pairs)
         pending = self._pending("silver", candidates)
-        self._write_silver(bronze, pending, run_id, replace=False)
+        self._write_silver(bronze, pending, run_id, replace=False, parents=self._parents() if stored else None)
         return self.ledger.read("silver").select("table_name", "batch_id", "row_count", "quarantined")
 
-    def _write_silver(self, bronze, pending, run_id: str, replace: bool) -> None:
-        frames = self._silver_frames(bronze, pending)
+    def _write_silver(self, bronze, pending, run_id: str, replace: bool, parents=None) -> None:
+        frames = self._silver_frames(bronze, pending, parents)
         done = []
         for name in FEED_ORDER:
             if name not in frames:
@@ -333,9 +382,10 @@ class Warehouse:
         their folders completely; other batches are untouched."""
         self.reopen(batch_id)
         run_id = _run_id()
-        bronze = dict(bronze) if bronze is not None else self._bronze_tables()
+        stored = bronze is None
+        bronze = self._bronze_tables() if stored else dict(bronze)
         pending = {name: [batch_id] for name in FEED_ORDER}
-        self._write_silver(bronze, pending, run_id, replace=True)
+        self._write_silver(bronze, pending, run_id, replace=True, parents=self._parents() if stored else None)
         s = self._silver_tables()
         fact = self._fact(s, [batch_id])
         replace_batch(fact, self.table_path("gold", "fact_sales"), batch_id, ["state_partition"])

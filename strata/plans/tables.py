@@ -8,6 +8,7 @@ Layout of a warehouse folder::
     <warehouse>/silver/quarantine/raw_order_items/batch_id=<b>/...
     <warehouse>/gold/fact_sales/batch_id=<b>/state_partition=<s>/...
     <warehouse>/_ledger/layer=<layer>/...
+    <warehouse>/_keys/<parent feed>/...      distinct parent keys ever loaded
 
 Writes replace whole partitions: a dynamic overwrite touches only the
 partitions present in the new data, and :func:`replace_batch` clears one

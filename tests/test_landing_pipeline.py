@@ -224,3 +224,15 @@ def test_replay_stopped_halfway_is_finished_by_the_next_run(spark, landing, tmp_
     fact = wh.run(feeds, landed)
     assert wh.reopened_batches() == []
     assert fact_rows(fact) == EXPECTED_FACT
+
+
+def test_key_tables_hold_every_parent_key_once(spark, landing, tmp_path):
+    feeds, landed = landing_inputs(spark, landing)
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    for batch in ["20250101", "20250102"]:
+        wh.run(feeds, landed.where(F.col("batch_id") == batch))
+    wh.run(feeds, landed)
+    customers = [r[0] for r in wh.key_table("raw_customers").collect()]
+    orders = [r[0] for r in wh.key_table("raw_orders").collect()]
+    assert sorted(customers) == [1, 2, 3, 4, 5]
+    assert sorted(orders) == [100, 101, 102, 103, 104, 105, 106, 200, 201]
