@@ -448,12 +448,15 @@ REPLAY_BATCH = "20250310"
 
 
 def replay_batch(spark: SparkSession, root: str, batch_id: str = REPLAY_BATCH) -> DataFrame:
-    """Build all layers, then replay one batch: its silver, quarantine and
-    gold folders are replaced, other batches stay as they are.  Returns the
-    batch's fact rows after the replay."""
+    """Build silver and gold from the feed tables (standing for bronze), then
+    replay one batch: its silver, quarantine and gold folders are replaced,
+    other batches stay as they are.  Returns the batch's fact rows after the
+    replay."""
     wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
-    wh.run(_feeds(spark, root), read_table(spark, root, "landed_files"))
-    return wh.replay(batch_id)
+    bronze = {name: with_lineage(df) for name, df in _feeds(spark, root).items()}
+    wh.load_silver(bronze)
+    wh.load_gold()
+    return wh.replay(batch_id, bronze)
 
 
 ORDER_SINK_SCHEMA = T.StructType(
