@@ -15,8 +15,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans.layers import Warehouse
-from strata.plans.tables import replace_batch
+from strata.plans.layers import Warehouse, bronze_schema
+from strata.plans.tables import replace_batch, write_partitions
 from strata.sources.feeds import FEED_ORDER, FEEDS, with_lineage
 from strata.sources.landing import csv_feed_reader, list_landed_files, read_landed_csv
 
@@ -236,3 +236,17 @@ def test_key_tables_hold_every_parent_key_once(spark, landing, tmp_path):
     orders = [r[0] for r in wh.key_table("raw_orders").collect()]
     assert sorted(customers) == [1, 2, 3, 4, 5]
     assert sorted(orders) == [100, 101, 102, 103, 104, 105, 106, 200, 201]
+
+
+def test_run_stopped_before_its_ledger_write_is_repaired(spark, landing, tmp_path):
+    feeds, landed = landing_inputs(spark, landing)
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    wh.run(feeds, landed.where(F.col("batch_id") == "20250101"))
+    # a later run wrote bronze rows of the next batch, then stopped before its ledger rows
+    rows = with_lineage(feeds["raw_order_items"]).where(F.col("batch_id") == "20250102")
+    write_partitions(rows.select(*bronze_schema("raw_order_items").names, "batch_id"),
+                     wh.table_path("bronze", "raw_order_items"), ["batch_id"])
+    fact = wh.run(feeds, landed)
+    assert fact_rows(fact) == EXPECTED_FACT
+    stored = wh.read_layer("bronze", "raw_order_items").where(F.col("batch_id") == "20250102")
+    assert stored.count() == 3

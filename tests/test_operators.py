@@ -247,3 +247,10 @@ def test_dates_and_states(spark):
     ts = spark.createDataFrame([("20250301_080000",), ("20251399_990000",), ("",)], "t string")
     parsed = [r[0] for r in ts.select(parse_file_time("t")).collect()]
     assert parsed[1:] == [None, None] and parsed[0] is not None
+
+
+def test_order_totals_add_up_to_line_totals(spark, data_dir):
+    model = SalesModel(spark, str(data_dir / "sf0.01"))
+    fact = model.fact_sales.agg(F.sum("order_total"), F.sum("order_count")).first()
+    lines = model.sales_lines.agg(F.sum("total_sales"), F.count(F.lit(1))).first()
+    assert fact[0] == lines[0] and fact[1] == lines[1]
