@@ -234,9 +234,8 @@ class KeyedTable:
             touched = latest.select("bucket").distinct()
             current = current.join(touched, "bucket", "left_semi").drop("applied_batch")
             both = current.unionByName(latest)
-            packed = F.max(F.struct(*self.order, *[c for c in latest.columns if c not in (
-                self.key, "bucket", self.count_col, *self.order)])).alias("__v")
-            aggs = [packed]
+            carried = [c for c in latest.columns if c not in (self.key, "bucket", self.count_col, *self.order)]
+            aggs = [F.max(F.struct(*self.order, *carried)).alias("__v")]
             if self.count_col:
                 aggs.append(F.sum(self.count_col).alias(self.count_col))
             merged = both.groupBy(self.key, "bucket").agg(*aggs)
