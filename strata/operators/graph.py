@@ -1,20 +1,18 @@
-"""Connected components of a bipartite id-attribute graph.
-
-Used to group customer ids that share an e-mail address, following chains
-of shared addresses to a fixed point.  The graph is a table of
-(id, attribute) edges; every id starts labelled with itself and each round
-
-1. labels every attribute with the smallest label among its ids,
-2. relabels every id with the smallest label among its attributes, and
-3. jumps: an id whose label is another id takes that id's label too,
-
-until no label changes.  The jump halves the distance labels still have to
-travel along a chain, so long chains of shared addresses settle in a number
-of rounds that grows with the logarithm of their length.  Steps 1 and 2 are
-``groupBy(...).agg(min(...))``, which combines map-side, so an attribute
-shared by a third of all ids is reduced inside each input task.  Labels are
-checkpointed every round so lineage and plan size stay constant however
-many rounds are needed.
+"""Connected components of a graph given as a table of links.
+
+Every link is kept as (high, low), the larger and the smaller node id.  Two
+steps alternate until nothing changes:
+
+* *large star*: each node hands the smallest node it is linked with to all of
+  its larger neighbours;
+* *small star*: each node links its smaller neighbours, and itself, to the
+  smallest of them.
+
+What remains is one star per component around its smallest node.  The number
+of rounds grows with the logarithm of the longest chain, and no step gathers
+the neighbours of a node: minima are combined before the shuffle, and the
+table of minima is stored before it is joined back, so adaptive execution can
+split the partition of a node that holds a large share of the links.
 """
 
 from __future__ import annotations
@@ -22,42 +20,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.scratch import stored
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.select(F.col("low").alias("node"), F.col("high").alias("other")).unionByName(
+        links.select(F.col("high").alias("node"), F.col("low").alias("other"))
+    )
+    hubs = stored(both.groupBy("node").agg(F.min("other").alias("other")).select("node", F.least("node", "other").alias("hub")), "hubs")
+    return stored(links.join(hubs, links["low"] == hubs["node"]).select("high", F.col("hub").alias("low")).distinct(), "links")
+
 
-def connected_components(
-    nodes: DataFrame,
-    edges: DataFrame,
-    node: str,
-    attribute: str,
-    max_rounds: int = 100,
-) -> DataFrame:
-    """Per node: ``group_id`` (smallest node id of its component) and
+def _small_star(links: DataFrame) -> DataFrame:
+    hubs = stored(links.groupBy("high").agg(F.min("low").alias("hub")), "hubs")
+    lower = links.join(hubs, "high").where(F.col("low") != F.col("hub")).select(F.col("low").alias("high"), F.col("hub").alias("low"))
+    return stored(lower.unionByName(hubs.select("high", F.col("hub").alias("low"))).distinct(), "links")
+
+
+def components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``node`` and ``component`` (the smallest node reachable) of every node in
+    a link between different nodes.  Links with a NULL end, repeated links and
+    links of a node with itself add nothing; without links there are no rows."""
+    ends = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"), F.col(a).alias("a"), F.col(b).alias("b"))
+    current = stored(ends.where("a IS NOT NULL AND b IS NOT NULL AND a != b").select("high", "low").distinct(), "links")
+    before = None
+    while True:
+        now = current.agg(F.count("*"), F.expr("bit_xor(xxhash64(high, low))"), F.expr("bit_xor(xxhash64(low, high, 1))")).first()
+        if now == before:
+            break
+        before = now
+        current = _small_star(_large_star(current))
+    members = current.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    return members.unionByName(current.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str, attribute: str) -> DataFrame:
+    """Group nodes that share an attribute, following chains of shared attributes.
+
+    Per node: ``group_id`` (smallest node id of its component) and
     ``group_size``.  ``nodes`` has column ``node``; ``edges`` has ``node`` and
-    ``attribute``.  Raises if no fixed point is reached in ``max_rounds``."""
+    ``attribute``.  Every node is linked with the smallest node that has the
+    same attribute, so an attribute shared by many nodes adds one link each.
+    """
     nodes = nodes.select(node).where(F.col(node).isNotNull()).distinct()
-    links = (
-        edges.select(node, attribute)
-        .where(F.col(node).isNotNull() & F.col(attribute).isNotNull())
-        .distinct()
-        .checkpoint()
+    shared = edges.select(node, attribute).where(F.col(node).isNotNull() & F.col(attribute).isNotNull())
+    hubs = stored(shared.groupBy(attribute).agg(F.min(node).alias("__hub")), "attributes")
+    groups = components(shared.join(hubs, attribute), node, "__hub")
+    labelled = stored(
+        nodes.join(groups, nodes[node] == groups["node"], "left").select(nodes[node], F.coalesce("component", nodes[node]).alias("group_id")),
+        "groups",
     )
-    labels = nodes.select(node, F.col(node).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        attr_label = links.join(labels, node).groupBy(attribute).agg(F.min("label").alias("label"))
-        via_attr = links.join(attr_label, attribute).groupBy(node).agg(F.min("label").alias("via"))
-        stepped = labels.join(via_attr, node, "left").select(
-            node, F.least("label", F.coalesce("via", "label")).alias("label"), F.col("label").alias("old")
-        )
-        targets = stepped.select(F.col(node).alias("__target"), F.col("label").alias("__jump"))
-        updated = (
-            stepped.join(targets, stepped["label"] == targets["__target"], "left")
-            .select(node, F.least("label", F.coalesce("__jump", "label")).alias("label"), "old")
-            .checkpoint()
-        )
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select(node, "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"no fixed point after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(node, F.col("label").alias("group_id"), "group_size")
+    sizes = stored(labelled.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")), "group_sizes")
+    return labelled.join(sizes, "group_id").select(node, "group_id", "group_size")

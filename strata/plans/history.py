@@ -15,6 +15,7 @@ from strata.operators.history import change_history, latest_versions
 from strata.plans import tables
 from strata.plans.stored import open_model
 from strata.plans.sql_fragments import BATCH_SQL, FILE_TIME_SQL, with_silver
+from strata.scratch import new_work_dir
 from strata.sources.feeds import CUSTOMERS, ORDERS, read_bronze_feed, read_feed
 
 ORDER_VERSION = ["batch_id", *ORDERS.version_order]
@@ -62,7 +63,7 @@ def customer_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
     rows = read_bronze_feed(spark, root, "raw_customers").where(F.col("customer_id").isNotNull())
     rows = rows.select("customer_id", *CUSTOMERS.value_columns, "batch_id", "timestamp", "source_file")
     batches = sorted(r["batch_id"] for r in rows.select("batch_id").distinct().collect())
-    path = tables.new_work_dir(spark, "customer_dimension")
+    path = new_work_dir(spark, "customer_dimension")
     dim = tables.KeyedTable(spark, path, key="customer_id", order=CUSTOMER_VERSION)
     if not batches:
         dim.merge(rows)

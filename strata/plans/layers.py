@@ -39,12 +39,12 @@ from strata.plans.sql_fragments import BATCH_SQL, with_sales, with_silver
 from strata.plans.tables import (
     Ledger,
     read_parquet_or_none,
-    new_work_dir,
     read_partitioned,
     replace_batch,
     values_frame,
     write_partitions,
 )
+from strata.scratch import new_work_dir
 from strata.sources.feeds import FEED_ORDER, FEEDS, read_feed, read_table, with_lineage
 
 FACT_SCHEMA = T.StructType(

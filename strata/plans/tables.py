@@ -20,8 +20,6 @@ can reach.
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -43,31 +41,6 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
-
-    When none is configured and Spark runs in local mode (tests, a laptop)
-    a private temporary folder is set; on a cluster the setting is required,
-    since a machine-local folder would not be visible to other executors.
-    """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-checkpoints-"))
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-
-
-def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared checkpoint folder."""
-    return f"{shared_dir(spark)}/strata/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def read_parquet_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written yet."""
     reader = spark.read.schema(schema) if schema is not None else spark.read

@@ -19,7 +19,8 @@ from strata.operators.history import change_history, latest_versions, merge_late
 from strata.operators.quality import keep_latest, keep_with_parent, split_by_rule, subtract_rows
 from strata.plans import analytics, history
 from strata.plans.model import SalesModel
-from strata.plans.tables import KeyedTable, new_work_dir
+from strata.plans.tables import KeyedTable
+from strata.scratch import new_work_dir
 
 SLOW = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -254,3 +255,18 @@ def test_order_totals_add_up_to_line_totals(spark, data_dir):
     fact = model.fact_sales.agg(F.sum("order_total"), F.sum("order_count")).first()
     lines = model.sales_lines.agg(F.sum("total_sales"), F.count(F.lit(1))).first()
     assert fact[0] == lines[0] and fact[1] == lines[1]
+
+
+def test_a_long_chain_settles_in_few_rounds(spark, monkeypatch):
+    """A chain of 1,000 ids whose smallest id stands at the far end."""
+    from strata.operators import graph
+
+    rounds = []
+    small_star = graph._small_star
+    monkeypatch.setattr(graph, "_small_star", lambda links: rounds.append(1) or small_star(links))
+    chain = [*range(2, 1001), 1]
+    rows = [(a, f"{k}") for k, pair in enumerate(zip(chain, chain[1:])) for a in pair]
+    df = spark.createDataFrame(rows, "id long, attr string")
+    got = connected_components(df, df, "id", "attr").collect()
+    assert {(r["group_id"], r["group_size"]) for r in got} == {(1, 1000)} and len(got) == 1000
+    assert len(rounds) <= 24
