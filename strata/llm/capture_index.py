@@ -262,8 +262,9 @@ def read_records(ranges: DataFrame, with_payload: bool = True) -> DataFrame:
                 yield pa.record_batch([pa.array([r[n] for r in found], k) for n, k in zip(names, kinds)], names)
                 at = stop
 
+    parts = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long" + ", payload binary" * with_payload
-    return ranges.repartitionByRange("file", "start").sortWithinPartitions("file", "start").mapInArrow(run, schema)
+    return ranges.repartitionByRange(parts, "file", "start").sortWithinPartitions("file", "start").mapInArrow(run, schema)
 
 
 def archive_and_read_back(pages: DataFrame, folder: str, with_payload: bool = False) -> DataFrame:

@@ -3,7 +3,7 @@
 Two documents are linked when the Jaccard similarity of their sets of 5-word
 shingles (letters A-Z folded to lower case) is at least 0.75.
 
-1. Every text gives its set size, a 128-bit digest of the set, 128 MinHash
+1. Every text gives its set size, a 128-bit digest of the set, 512 MinHash
    values and 32 band keys of four values each.  Two sets at the threshold
    share no band with probability (1 - 0.75^4)^32, about 5 in a million.
 2. Documents with equal sets are linked to the smallest of them; only that one
@@ -36,10 +36,11 @@ from strata.operators.graph import components
 from strata.scratch import stored
 
 SIMILARITY_PERCENT = 75
-MISS_PROBABILITY = 1e-6
+MISS_PROBABILITY = 1e-4
 
 BANDS, BAND_VALUES = 32, 4
-VALUES = BANDS * BAND_VALUES
+#: Values in a signature; the bands use the first quarter.
+VALUES = 4 * BANDS * BAND_VALUES
 #: Signature values compared before each look at the posterior.
 PART = 16
 #: Documents along one side of a tile of a bucket.
@@ -76,7 +77,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(found):
                 smallest = minhash(found)
                 signatures.append(smallest.astype(np.uint8).tobytes())
-                keys = run_hashes(smallest.astype(np.uint64), BAND_VALUES)[::BAND_VALUES]
+                keys = run_hashes(smallest[: BANDS * BAND_VALUES].astype(np.uint64), BAND_VALUES)[::BAND_VALUES]
                 bands.append(keys.view(np.int64) ^ np.arange(BANDS))
             else:
                 signatures.append(None)
@@ -122,6 +123,11 @@ def _signatures(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, VALUES)
 
 
+def sizes_fit(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether sets of these sizes can reach the threshold at all."""
+    return 100 * np.minimum(left, right) >= SIMILARITY_PERCENT * np.maximum(left, right)
+
+
 def _keep_possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     least = fewest_matches()
     for batch in batches:
@@ -136,10 +142,10 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def pairs(tile: pd.DataFrame) -> pa.RecordBatch:
         signatures = np.frombuffer(b"".join(tile["signature"]), np.uint8).reshape(-1, VALUES)
-        groups, docs, sides = (tile[c].to_numpy() for c in ("component", "doc_id", "side"))
+        groups, docs, sides, sizes = (tile[c].to_numpy() for c in ("component", "doc_id", "side", "n_shingles"))
         a, b = [], []
         for i in np.flatnonzero(sides != 1):
-            others = np.flatnonzero((groups != groups[i]) & ((sides == 1) | ((sides == 2) & (docs > docs[i]))))
+            others = np.flatnonzero((groups != groups[i]) & sizes_fit(sizes, sizes[i]) & ((sides == 1) | ((sides == 2) & (docs > docs[i]))))
             found = others[possible(np.broadcast_to(signatures[i], (len(others), VALUES)), signatures[others], least)]
             a.append(np.full(len(found), docs[i]))
             b.append(docs[found])
@@ -194,18 +200,20 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     roots = stored(filled.groupBy("set_digest").agg(F.min("doc_id").alias("root")), "equal_sets")
     copies = filled.join(roots, "set_digest").where("doc_id != root").select(F.col("root").alias("a"), F.col("doc_id").alias("b"))
     heads = stored(
-        filled.join(roots.select(F.col("root").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "signature", "bands"),
+        filled.join(roots.select(F.col("root").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "signature", "bands"),
         "distinct_sets",
     )
-    signatures = heads.select("doc_id", "signature")
+    signatures = heads.select("doc_id", "n_shingles", "signature")
 
     rows = heads.select("doc_id", F.explode("bands").alias("key"))
     hubs = stored(rows.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("members")).where("members > 1"), "buckets")
     members = stored(rows.join(hubs, "key"), "bucket_members")
     pairs = members.where("hub != doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+    size_fits = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * SIMILARITY_PERCENT
     pairs = (
-        pairs.join(signatures.toDF("b", "signature_b"), "b")
-        .join(signatures.toDF("a", "signature_a"), "a")
+        pairs.join(signatures.toDF("b", "size_b", "signature_b"), "b")
+        .join(signatures.toDF("a", "size_a", "signature_a"), "a")
+        .where(size_fits)
         .select("a", "b", "signature_a", "signature_b")
         .mapInArrow(_keep_possible, "a long, b long")
     )
@@ -227,6 +235,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"),
         "doc_id",
         "component",
+        "n_shingles",
         "signature",
     )
     crossing = (

@@ -27,6 +27,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +39,8 @@ ANCHOR_WORDS = 5
 #: The table of intervals that a backward search starts from.
 _START_WORDS = 8
 
-_ANSWERS = pa.schema([("doc_id", pa.int64()), ("found", pa.binary())])
-_ASKED = pa.schema([("shard", pa.int32()), ("doc_id", pa.int64()), ("found", pa.binary()), ("docs", pa.binary()), ("starts", pa.binary()), ("lengths", pa.binary()), ("words", pa.binary())])
+_ASKED = "shard int, known boolean, docs binary, found binary, starts binary, lengths binary, words binary"
+_ANSWERED = "home int, docs binary, found binary"
 
 
 def window_anchors(hashes: np.ndarray) -> np.ndarray:
@@ -54,31 +55,36 @@ def window_anchors(hashes: np.ndarray) -> np.ndarray:
     return smallest
 
 
-def _by_document(docs: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """The values of each document as bytes."""
-    order = np.argsort(docs, kind="stable")
-    docs, values = docs[order], values[order]
-    cuts = np.flatnonzero(docs[1:] != docs[:-1]) + 1
-    for start, end in zip(np.r_[0, cuts], np.r_[cuts, len(docs)]) if len(docs) else ():
-        yield int(docs[start]), values[start:end].tobytes()
+def _dealt(docs: np.ndarray, found: np.ndarray, shards: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """What was found about documents, packed for the shard that each is at home in."""
+    order = np.lexsort((docs, docs % shards))
+    docs, found = docs[order], found[order]
+    cuts = np.searchsorted(docs % shards, np.arange(shards + 1))
+    for home, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if b > a:
+            yield home, docs[a:b].tobytes(), found[a:b].tobytes()
 
 
-def _answers(docs: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    rows = list(_by_document(docs, values))
-    return pa.record_batch([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], schema=_ANSWERS)
+def _answers(known: pa.Table, docs: np.ndarray, found: np.ndarray, shards: int) -> pa.Table:
+    """Answers of a shard, after those that only pass through it."""
+    homes, packed, values = zip(*_dealt(docs, found, shards)) if len(docs) else ((), (), ())
+    own = pa.table([pa.array(homes, pa.int32()), pa.array(packed, pa.binary()), pa.array(values, pa.binary())], ["home", "docs", "found"])
+    return pa.concat_tables([known.select(["shard", "docs", "found"]).rename_columns(own.column_names).cast(own.schema), own])
 
 
 def _request(rows: list[dict]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist(rows, schema=_ASKED)
+    names = ["shard", "known", "docs", "found", "starts", "lengths", "words"]
+    kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 5]
+    return pa.record_batch([pa.array([row.get(n) for row in rows], k) for n, k in zip(names, kinds)], names)
 
 
-def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(x for x in column.to_pylist() if x is not None), kind)
+def _known_rows(docs: np.ndarray, found: np.ndarray, shards: int) -> list[dict]:
+    """What a batch found out by itself."""
+    return [{"shard": home, "known": True, "docs": packed, "found": values} for home, packed, values in _dealt(docs, found, shards)]
 
 
-def _answered_rows(docs: np.ndarray, values: np.ndarray, shards: int) -> list[dict]:
-    """What a batch found out by itself, spread over the shards by document."""
-    return [{"shard": doc % shards, "doc_id": doc, "found": found} for doc, found in _by_document(docs, values)]
+def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
 def _ask_anchors(shards: int) -> Callable:
@@ -92,32 +98,39 @@ def _ask_anchors(shards: int) -> Callable:
             same = np.zeros(len(anchors) + 1, bool)
             same[1:-1] = anchors[1:] == anchors[:-1]
             repeated = same[1:] | same[:-1]
-            rows = _answered_rows(docs[repeated], anchors[repeated], shards)
+            rows = _known_rows(docs[repeated], anchors[repeated], shards)
             anchors, docs = anchors[~same[:-1]], docs[~same[:-1]]
             order = np.argsort(anchors % np.uint64(shards), kind="stable")
             anchors, docs = anchors[order], docs[order]
             cuts = np.searchsorted(anchors % np.uint64(shards), np.arange(shards + 1, dtype=np.uint64))
-            rows += [{"shard": k, "found": anchors[a:b].tobytes(), "docs": docs[a:b].tobytes()} for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            rows += [{"shard": k, "known": False, "found": anchors[a:b].tobytes(), "docs": docs[a:b].tobytes()} for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
             yield _request(rows)
 
     return run
 
 
-def _passed_on(table: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """Rows that only pass a shard, and rows that ask it something."""
-    known = table.column("doc_id").is_valid()
-    return table.filter(known).select(["doc_id", "found"]), table.filter(pa.compute.invert(known))
+def _repeated_anchors(shards: int) -> Callable:
+    def run(table: pa.Table) -> pa.Table:
+        known, asked = table.filter(table["known"]), table.filter(pa.compute.invert(table["known"]))
+        anchors, docs = _joined(asked["found"], np.uint64), _joined(asked["docs"], np.int64)
+        order = np.argsort(anchors, kind="stable")
+        anchors, docs = anchors[order], docs[order]
+        same = np.zeros(len(anchors) + 1, bool)
+        same[1:-1] = anchors[1:] == anchors[:-1]
+        repeated = same[1:] | same[:-1]
+        return _answers(known, docs[repeated], anchors[repeated], shards)
+
+    return run
 
 
-def _repeated_anchors(table: pa.Table) -> pa.Table:
-    known, asked = _passed_on(table)
-    anchors, docs = _joined(asked["found"], np.uint64), _joined(asked["docs"], np.int64)
-    order = np.argsort(anchors, kind="stable")
-    anchors, docs = anchors[order], docs[order]
-    same = np.zeros(len(anchors) + 1, bool)
-    same[1:-1] = anchors[1:] == anchors[:-1]
-    repeated = same[1:] | same[:-1]
-    return pa.concat_tables([known.cast(_ANSWERS), pa.Table.from_batches([_answers(docs[repeated], anchors[repeated])])])
+def _per_document(table: pa.Table) -> pa.Table:
+    """Everything found about each document that is at home in a shard."""
+    docs, found = _joined(table["docs"], np.int64), _joined(table["found"], np.uint64)
+    order = np.argsort(docs, kind="stable")
+    docs, found = docs[order], found[order]
+    starts = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]])
+    values = [found[a:b].tobytes() for a, b in zip(starts, np.r_[starts[1:], len(docs)])]
+    return pa.table([pa.array(docs[starts]), pa.array(values, pa.binary())], ["doc_id", "found"])
 
 
 def _ask_stretches(shards: int) -> Callable:
@@ -127,7 +140,7 @@ def _ask_stretches(shards: int) -> Callable:
             for doc, text, found in zip(batch.column(0).to_numpy(), batch.column(1), batch.column(2)):
                 hashes = hash_words(text_bytes(text.as_py()))
                 anchors = window_anchors(hashes)
-                known = np.sort(np.frombuffer(b"".join(found.as_py()), np.uint64))
+                known = np.sort(np.frombuffer(found.as_py(), np.uint64))
                 starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
                 ends = np.r_[starts[1:], len(anchors)] + WINDOW_WORDS - 1
                 at = np.minimum(np.searchsorted(known, anchors[starts]), len(known) - 1)
@@ -144,7 +157,7 @@ def _ask_stretches(shards: int) -> Callable:
             first = np.r_[True, keys[order][1:] != keys[order][:-1]] if len(order) else np.empty(0, bool)
             smallest = docs[order][np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
             settled = order[docs[order] > smallest]
-            rows = _answered_rows(docs[settled], _spans(starts[settled], starts[settled] + lengths[settled]), shards)
+            rows = _known_rows(docs[settled], _spans(starts[settled], starts[settled] + lengths[settled]), shards)
             asking = order[docs[order] == smallest]
             asking = asking[np.argsort(homes[asking], kind="stable")]
             cuts = np.searchsorted(homes[asking], np.arange(shards + 1, dtype=np.uint64))
@@ -154,6 +167,7 @@ def _ask_stretches(shards: int) -> Callable:
                     rows.append(
                         {
                             "shard": k,
+                            "known": False,
                             "found": keys[own].tobytes(),
                             "docs": docs[own].astype(np.int64).tobytes(),
                             "starts": starts[own].astype(np.int32).tobytes(),
@@ -167,7 +181,8 @@ def _ask_stretches(shards: int) -> Callable:
 
 
 def _spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return np.stack([starts, ends], axis=1).astype(np.int32)
+    """First word and end of each span, packed in one number."""
+    return np.stack([starts, ends], axis=1).astype(np.int32).view(np.uint64).ravel()
 
 
 def smallest_documents(words: np.ndarray, lengths: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -195,48 +210,48 @@ def smallest_documents(words: np.ndarray, lengths: np.ndarray, docs: np.ndarray)
     return out[text > 0]
 
 
-def _repeated_windows(table: pa.Table) -> pa.Table:
-    known, asked = _passed_on(table)
-    keys = _joined(asked["found"], np.uint64)
-    if not len(keys):
-        return known.cast(_ANSWERS)
-    docs, starts, lengths, words = (_joined(asked[c], k) for c, k in (("docs", np.int64), ("starts", np.int32), ("lengths", np.int32), ("words", np.uint32)))
-    lengths = lengths.astype(np.int64)
-    order = np.lexsort((docs, keys))
-    first = np.r_[True, keys[order][1:] != keys[order][:-1]]
-    which = np.empty(len(keys), np.int64)
-    which[order] = np.cumsum(first) - 1
-    heads = order[first]
-    offsets = np.cumsum(lengths) - lengths
-
-    def spread(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
-        return np.arange(count.sum()) + np.repeat(begin - (np.cumsum(count) - count), count)
-
-    smallest = smallest_documents(words[spread(offsets[heads], lengths[heads])], lengths[heads], docs[heads])
-    at = np.cumsum(lengths[heads]) - lengths[heads]
-    count = lengths - WINDOW_WORDS + 1
-    entry = np.repeat(np.arange(len(keys)), count)
-    repeats = smallest[spread(at[which], count)] < docs[entry]
-    place = spread(starts.astype(np.int64), count)
-    entry, place = entry[repeats], place[repeats]
-    new = np.r_[True, (entry[1:] != entry[:-1]) | (place[1:] != place[:-1] + 1)] if len(entry) else np.empty(0, bool)
-    begins = np.flatnonzero(new)
-    lasts = np.r_[begins[1:], len(entry)][: len(begins)] - 1
-    found = _answers(docs[entry[begins]], _spans(place[begins], place[lasts] + WINDOW_WORDS))
-    return pa.concat_tables([known.cast(_ANSWERS), pa.Table.from_batches([found])])
+def _repeated_windows(shards: int) -> Callable:
+    def run(table: pa.Table) -> pa.Table:
+        known, asked = table.filter(table["known"]), table.filter(pa.compute.invert(table["known"]))
+        if not len(asked):
+            return _answers(known, np.empty(0, np.int64), np.empty(0, np.uint64), shards)
+        kinds = {"found": np.uint64, "docs": np.int64, "starts": np.int32, "lengths": np.int32, "words": np.uint32}
+        keys, docs, starts, lengths, words = (_joined(asked[c], k) for c, k in kinds.items())
+        starts, lengths = starts.astype(np.int64), lengths.astype(np.int64)
+        order = np.lexsort((docs, keys))
+        first = np.r_[True, keys[order][1:] != keys[order][:-1]]
+        which = np.empty(len(keys), np.int64)
+        which[order] = np.cumsum(first) - 1
+        heads = order[first]
+
+        def spread(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+            return np.arange(count.sum()) + np.repeat(begin - (np.cumsum(count) - count), count)
+
+        own_words = words[spread((np.cumsum(lengths) - lengths)[heads], lengths[heads])]
+        smallest = smallest_documents(own_words, lengths[heads], docs[heads])
+        count = lengths - WINDOW_WORDS + 1
+        entry = np.repeat(np.arange(len(keys)), count)
+        repeats = smallest[spread((np.cumsum(lengths[heads]) - lengths[heads])[which], count)] < docs[entry]
+        entry, place = entry[repeats], spread(starts, count)[repeats]
+        begins = np.flatnonzero(np.r_[True, (entry[1:] != entry[:-1]) | (place[1:] != place[:-1] + 1)][: len(entry)])
+        lasts = np.r_[begins[1:], len(entry)][: len(begins)] - 1
+        return _answers(known, docs[entry[begins]], _spans(place[begins], place[lasts] + WINDOW_WORDS), shards)
+
+    return run
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``spans``, a list of packed (first word, end) int32 pairs, of
-    every document with repeated windows; expects ``doc_id`` and ``text``."""
+    """``doc_id`` and ``spans``, packed (first word, end) int32 pairs, of every
+    document with repeated windows; expects ``doc_id`` and ``text``."""
     shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    asked = "shard int, doc_id long, found binary, docs binary, starts binary, lengths binary, words binary"
-    answered = "doc_id long, found binary"
-    anchors = documents.mapInArrow(_ask_anchors(shards), asked).groupBy("shard").applyInArrow(_repeated_anchors, answered)
-    suspects = documents.join(anchors.groupBy("doc_id").agg(F.collect_list("found").alias("found")), "doc_id", "left")
-    suspects = suspects.where("found IS NOT NULL")
-    windows = suspects.mapInArrow(_ask_stretches(shards), asked).groupBy("shard").applyInArrow(_repeated_windows, answered)
-    return windows.groupBy("doc_id").agg(F.collect_list("found").alias("spans"))
+
+    def per_document(asked: DataFrame, answer: Callable) -> DataFrame:
+        answers = asked.groupBy("shard").applyInArrow(answer(shards), _ANSWERED)
+        return answers.groupBy("home").applyInArrow(_per_document, "doc_id long, found binary")
+
+    anchors = per_document(documents.mapInArrow(_ask_anchors(shards), _ASKED), _repeated_anchors)
+    suspects = documents.join(anchors, "doc_id", "left").where("found IS NOT NULL")
+    return per_document(suspects.mapInArrow(_ask_stretches(shards), _ASKED), _repeated_windows).withColumnRenamed("found", "spans")
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,7 +262,7 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             totals.append(len(words))
             if spans.is_valid:
                 change = np.zeros(len(words) + 1, np.int64)
-                pairs = np.frombuffer(b"".join(spans.as_py()), np.int32).reshape(-1, 2)
+                pairs = np.frombuffer(spans.as_py(), np.int32).reshape(-1, 2)
                 np.add.at(change, pairs[:, 0], 1)
                 np.add.at(change, pairs[:, 1], -1)
                 words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
