@@ -11,7 +11,8 @@ shingles (letters A-Z folded to lower case) is at least 0.75.
 3. In each band bucket every document is compared with the bucket's smallest
    document.  This joins tight groups of any size with one pair per member.
 4. Buckets whose documents are still in different groups are searched in
-   square tiles, and only pairs between different groups are compared.
+   square tiles, and only pairs between different groups are compared, each
+   in the first band that both documents share.
 5. A pair is compared signature part by signature part and dropped as soon as
    the posterior probability that it reaches the threshold falls below the
    chosen miss probability.  What survives is verified on the full sets.
@@ -143,9 +144,12 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def pairs(tile: pd.DataFrame) -> pa.RecordBatch:
         signatures = np.frombuffer(b"".join(tile["signature"]), np.uint8).reshape(-1, VALUES)
         groups, docs, sides, sizes = (tile[c].to_numpy() for c in ("component", "doc_id", "side", "n_shingles"))
+        bands = np.stack(tile["bands"])
+        earlier = bands[:, : int(np.flatnonzero(bands[0] == tile["key"].iloc[0])[0])]
         a, b = [], []
         for i in np.flatnonzero(sides != 1):
             others = np.flatnonzero((groups != groups[i]) & sizes_fit(sizes, sizes[i]) & ((sides == 1) | ((sides == 2) & (docs > docs[i]))))
+            others = others[~(earlier[others] == earlier[i]).any(axis=1)]
             found = others[possible(np.broadcast_to(signatures[i], (len(others), VALUES)), signatures[others], least)]
             a.append(np.full(len(found), docs[i]))
             b.append(docs[found])
@@ -227,7 +231,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     mixed = stored(labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key"), "mixed_buckets")
     tiles = F.ceil(F.col("members") / TILE)
     own = F.pmod(F.xxhash64("doc_id"), tiles)
-    placed = labelled.join(mixed, "key").join(signatures, "doc_id").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    placed = labelled.join(mixed, "key").join(heads, "doc_id").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
     placed = placed.select(
         "key",
         F.least("own", "other").alias("tile_a"),
@@ -237,13 +241,10 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         "component",
         "n_shingles",
         "signature",
+        "bands",
     )
-    crossing = (
-        placed.repartition("key", "tile_a", "tile_b")
-        .sortWithinPartitions("key", "tile_a", "tile_b")
-        .mapInArrow(_tile_pairs, "a long, b long")
-        .distinct()
-    )
+    tiles = placed.repartition("key", "tile_a", "tile_b").sortWithinPartitions("key", "tile_a", "tile_b")
+    crossing = tiles.mapInArrow(_tile_pairs, "a long, b long")
     more = _verified(stored(crossing, "crossing_pairs"), documents)
 
     stars = groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
