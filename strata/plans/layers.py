@@ -23,7 +23,7 @@ their columns, each with the ``source_file`` it came from (see
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -176,7 +176,7 @@ class Warehouse:
             rows = with_lineage(source).where(_isin("batch_id", batches))
             write_partitions(rows.select(*bronze_schema(name).names, "batch_id"), self.table_path("bronze", name), ["batch_id"])
             if name in PARENT_FEEDS:
-                self._extend_key_table(name, batches)
+                self._extend_key_table(name, batches, run_id)
             done.append(self._ledger_rows(self._written_counts("bronze", name, batches), name, batches))
         self._commit("bronze", done, run_id)
         return self.ledger.read("bronze").select("table_name", "batch_id", "row_count")
@@ -216,15 +216,17 @@ class Warehouse:
         """Distinct keys ever loaded into bronze for a parent feed.
 
         Parent checks read this compact table instead of the key column of
-        every bronze batch; it is extended after each bronze load."""
+        every bronze batch; it is extended after each bronze load.  ``added``
+        is the run that brought the key."""
         key = FEEDS[name].key
-        schema = T.StructType([T.StructField(key, T.LongType())])
+        schema = T.StructType([T.StructField(key, T.LongType()), T.StructField("added", T.StringType())])
         stored = read_parquet_or_none(self.spark, f"{self.path}/_keys/{name}", schema)
         if stored is None:
-            return self.read_layer("bronze", name).select(key).where(F.col(key).isNotNull()).distinct()
+            keys = self.read_layer("bronze", name).select(key).where(F.col(key).isNotNull()).distinct()
+            return keys.withColumn("added", F.lit(""))
         return stored
 
-    def _extend_key_table(self, name: str, batches: list[str]) -> None:
+    def _extend_key_table(self, name: str, batches: list[str], run_id: str) -> None:
         """Append the keys of newly loaded batches that the table lacks.
 
         The anti join makes this idempotent: a load that is redone after a
@@ -240,13 +242,34 @@ class Warehouse:
         new = source.select(key).where(F.col(key).isNotNull()).distinct()
         if existing is not None:
             new = new.join(existing, key, "left_anti")
-        new.write.mode("append").parquet(path)
+        new.withColumn("added", F.lit(run_id)).write.mode("append").parquet(path)
 
     def _parents(self) -> dict[str, DataFrame]:
-        return {name: self.key_table(name) for name in PARENT_FEEDS}
+        return {name: self.key_table(name).drop("added") for name in PARENT_FEEDS}
+
+    def outdated_silver(self) -> dict[str, list[str]]:
+        """Finished batches that dropped rows for lack of a parent that a later
+        run has brought, per feed."""
+        cleaned = self.ledger.read("silver").where("row_count IS NOT NULL").select("table_name", "batch_id", "run_id")
+        outdated: dict[str, list[str]] = {}
+        for name in FEED_ORDER:
+            parent = FEEDS[name].parent
+            if parent is None:
+                continue
+            finished = cleaned.where(F.col("table_name") == name).drop("table_name")
+            oldest = finished.agg(F.min("run_id")).first()[0]
+            if oldest is None:
+                continue
+            late = self.key_table(parent.feed).where(F.col("added") > oldest).withColumnRenamed(FEEDS[parent.feed].key, "__parent")
+            rows = self.read_layer("bronze", name).select("batch_id", F.col(parent.column).alias("__parent"))
+            found = rows.join(late, "__parent").groupBy("batch_id").agg(F.max("added").alias("added")).join(finished, "batch_id")
+            if batches := [r["batch_id"] for r in found.where("added > run_id").select("batch_id").collect()]:
+                outdated[name] = sorted(batches)
+        return outdated
 
     def load_silver(self, bronze: Mapping[str, DataFrame] | None = None) -> DataFrame:
-        """Clean every bronze (table, batch) not yet in the silver ledger.
+        """Clean every bronze (table, batch) not yet in the silver ledger, and
+        again those that lacked a parent key which has arrived since.
 
         Without ``bronze`` the stored bronze layer is read and its batches
         come from the bronze ledger, so finding work never scans the data;
@@ -264,6 +287,8 @@ class Warehouse:
                 pairs = bronze[name].select(F.lit(name).alias("table_name"), "batch_id").distinct()
                 candidates = pairs if candidates is None else candidates.unionByName(pairs)
         pending = self._pending("silver", candidates)
+        for name, batches in (self.outdated_silver() if stored else {}).items():
+            pending[name] = sorted({*pending.get(name, []), *batches})
         self._write_silver(bronze, pending, run_id, replace=False, parents=self._parents() if stored else None)
         return self.ledger.read("silver").select("table_name", "batch_id", "row_count", "quarantined")
 
@@ -325,7 +350,7 @@ class Warehouse:
 
     def load_gold(self, silver_tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """Build fact_sales for every ready silver batch not yet in the gold
-        ledger; a batch that is not ready stays pending.  Without
+        ledger, or cleaned again since; a batch that is not ready stays pending.  Without
         ``silver_tables`` the stored silver layer is used and readiness comes
         from the silver ledger."""
         run_id = _run_id()
@@ -337,13 +362,27 @@ class Warehouse:
             ready = self.ready_batches(s)
         candidates = ready.select(F.lit("fact_sales").alias("table_name"), "batch_id")
         batches = self._pending("gold", candidates).get("fact_sales", [])
+        if silver_tables is None:
+            cleaned = self.ledger.read("silver").groupBy("batch_id").agg(F.max("run_id").alias("cleaned"))
+            built = self.ledger.read("gold").select("batch_id", "run_id").join(cleaned, "batch_id").where("cleaned > run_id")
+            batches = sorted({*batches, *(r["batch_id"] for r in built.join(ready, "batch_id", "left_semi").collect())})
         if batches:
-            fact = self._fact(s, batches)
-            write_partitions(fact, self.table_path("gold", "fact_sales"), ["batch_id", "state_partition"])
+            self._write_gold(s, batches)
             counts = self._written_counts("gold", "fact_sales", batches)
             self._commit("gold", [self._ledger_rows(counts, "fact_sales", batches)], run_id)
         return self.read_layer("gold", "fact_sales")
 
+    def _write_gold(self, s: Mapping[str, DataFrame], batches: list[str]) -> None:
+        """Write the facts of these batches.  A batch that has a folder already is
+        replaced as a whole, so no state folder of an earlier write stays."""
+        path = self.table_path("gold", "fact_sales")
+        written = self.read_layer("gold", "fact_sales").where(_isin("batch_id", batches)).select("batch_id").distinct()
+        old = sorted(r["batch_id"] for r in written.collect())
+        for batch_id in old:
+            replace_batch(self._fact(s, [batch_id]), path, batch_id, ["state_partition"])
+        if new := sorted({*batches} - {*old}):
+            write_partitions(self._fact(s, new), path, ["batch_id", "state_partition"])
+
     # -- all stages, replay ----------------------------------------------------
     def run(self, feeds: FeedSource, landed_files: DataFrame) -> DataFrame:
         """Finish any replay that stopped halfway, then bronze, silver and
@@ -354,23 +393,19 @@ class Warehouse:
         self.load_silver()
         return self.load_gold()
 
-    def reopen(self, batch_id: str) -> None:
-        """Mark a batch as open in silver and gold (a ledger row with a NULL
-        count).  A replay does this before it clears any folder, so if it
-        stops halfway the next :meth:`run` replays the batch again."""
+    def reopen(self, batch_id: str, tables: Sequence[str] = FEED_ORDER) -> None:
+        """Mark a batch as open in silver (a ledger row with a NULL count).  A
+        replay does this before it clears any folder, so if it stops halfway
+        the next :meth:`run` replays the batch again."""
         opened = values_frame(self.spark, "batch_id", [batch_id])
-        for layer, tables in (("silver", FEED_ORDER), ("gold", ("fact_sales",))):
-            marks = [
-                opened.select(F.lit(t).alias("table_name"), "batch_id", F.lit(None).cast("bigint").alias("row_count"))
-                for t in tables
-            ]
-            self._commit(layer, marks, _run_id())
+        marks = [opened.select(F.lit(t).alias("table_name"), "batch_id", F.lit(None).cast("bigint").alias("row_count")) for t in tables]
+        self._commit("silver", marks, _run_id())
 
     def reopened_batches(self) -> list[str]:
-        """Batches whose newest silver or gold ledger row is still open."""
+        """Batches with a silver ledger row that is still open."""
         rows = (
-            self.ledger.read()
-            .where(F.col("layer").isin("silver", "gold") & F.col("row_count").isNull())
+            self.ledger.read("silver")
+            .where(F.col("row_count").isNull())
             .select("batch_id")
             .distinct()
             .collect()
@@ -379,18 +414,26 @@ class Warehouse:
 
     def replay(self, batch_id: str, bronze: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """Recompute silver, quarantine and gold of one batch and replace
-        their folders completely; other batches are untouched."""
-        self.reopen(batch_id)
-        run_id = _run_id()
+        their folders completely; other batches are untouched.  Feeds that
+        bronze doesn't have for the batch stay pending, and so does gold if the
+        batch isn't ready."""
         stored = bronze is None
-        bronze = self._bronze_tables() if stored else dict(bronze)
-        pending = {name: [batch_id] for name in FEED_ORDER}
-        self._write_silver(bronze, pending, run_id, replace=True, parents=self._parents() if stored else None)
+        if stored:
+            bronze = self._bronze_tables()
+            known = self.ledger.read("bronze").where(F.col("batch_id") == batch_id)
+            loaded = {r["table_name"] for r in known.select("table_name").collect()}
+        else:
+            bronze = dict(bronze)
+            loaded = {name for name in FEED_ORDER if not bronze[name].where(F.col("batch_id") == batch_id).isEmpty()}
+        tables = [name for name in FEED_ORDER if name in loaded]
+        self.reopen(batch_id, tables)
+        pending = {name: [batch_id] for name in tables}
+        self._write_silver(bronze, pending, _run_id(), replace=True, parents=self._parents() if stored else None)
         s = self._silver_tables()
-        fact = self._fact(s, [batch_id])
-        replace_batch(fact, self.table_path("gold", "fact_sales"), batch_id, ["state_partition"])
-        counts = self._written_counts("gold", "fact_sales", [batch_id])
-        self._commit("gold", [self._ledger_rows(counts, "fact_sales", [batch_id])], run_id)
+        replace_batch(self._fact(s, [batch_id]), self.table_path("gold", "fact_sales"), batch_id, ["state_partition"])
+        if not self.ready_from_ledger().where(F.col("batch_id") == batch_id).isEmpty():
+            counts = self._written_counts("gold", "fact_sales", [batch_id])
+            self._commit("gold", [self._ledger_rows(counts, "fact_sales", [batch_id])], _run_id())
         return self.read_layer("gold", "fact_sales").where(F.col("batch_id") == batch_id)
 
 

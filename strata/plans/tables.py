@@ -181,12 +181,15 @@ class KeyedTable:
         self.order = list(order)
         self.buckets = buckets
         self.count_col = count_col
+        self._schema: T.StructType | None = None  # of the rows merged last, for a table still without any
 
     def _bucket(self):
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
     def read(self) -> DataFrame:
         df = read_parquet_or_none(self.spark, self.path)
+        if df is None and self._schema is not None:
+            df = empty_frame(self.spark, self._schema)
         if df is None:
             raise ValueError(f"no table at {self.path}")
         return df.drop("bucket", "applied_batch")
@@ -217,4 +220,5 @@ class KeyedTable:
         latest = latest.withColumn("applied_batch", F.lit(batch_id if batch_id is not None else -1).cast("long"))
         # Cut lineage: the merged rows must not depend on the files about to be replaced.
         latest = latest.checkpoint()
+        self._schema = latest.schema
         write_partitions(latest, self.path, ["bucket"])

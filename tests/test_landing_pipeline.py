@@ -250,3 +250,56 @@ def test_run_stopped_before_its_ledger_write_is_repaired(spark, landing, tmp_pat
     assert fact_rows(fact) == EXPECTED_FACT
     stored = wh.read_layer("bronze", "raw_order_items").where(F.col("batch_id") == "20250102")
     assert stored.count() == 3
+
+
+def test_orders_whose_customer_arrives_in_a_later_run_are_recovered(spark, landing, tmp_path):
+    """A customer sent only with the second batch also ordered in the first."""
+    files = dict(DROP)
+    files["raw_orders/20250101/orders_20250101_235900.csv"] = (
+        "order_id,order_date,customer_id,total_amount,order_status\n190,2025-01-01,77,5.00,COMPLETED\n"
+    )
+    files["raw_order_items/20250101/items_20250101_235900.csv"] = (
+        "order_item_id,order_id,product_id,quantity,unit_price\n90,190,10,2,2.50\n"
+    )
+    files["raw_customers/20250102/customers_20250102_235900.csv"] = (
+        "customer_id,full_name,email,address,city,state\n77,Late Lee,late@example.com,7 Fir St,Reno,NV\n"
+    )
+    late = tmp_path / "late"
+    write_files(late, files)
+    feeds, landed = landing_inputs(spark, late)
+    once = Warehouse(spark, str(tmp_path / "once"))
+    once.run(feeds, landed)
+    stepwise = Warehouse(spark, str(tmp_path / "stepwise"))
+    for batch in ["20250101", "20250102"]:
+        stepwise.run(feeds, landed.where(F.col("batch_id") == batch))
+    for name in ("raw_orders", "raw_order_items"):
+        assert sorted(map(str, once.read_layer("silver", name).collect())) == sorted(map(str, stepwise.read_layer("silver", name).collect()))
+    facts = fact_rows(stepwise.read_layer("gold", "fact_sales"))
+    assert facts == fact_rows(once.read_layer("gold", "fact_sales")) and 190 in {r[0] for r in facts}
+    assert stepwise.outdated_silver() == {}
+
+
+def test_stop_before_the_gold_ledger_then_late_customers_doubles_nothing(spark, landing, tmp_path, monkeypatch):
+    feeds, landed = landing_inputs(spark, landing)
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    early = landed.where((F.col("table_name") != "raw_customers") | (F.col("batch_id") != "20250102"))
+    commit = Warehouse._commit
+    monkeypatch.setattr(Warehouse, "_commit", lambda self, layer, rows, run: None if layer == "gold" else commit(self, layer, rows, run))
+    wh.run(feeds, early)
+    monkeypatch.undo()
+    assert fact_rows(wh.run(feeds, landed)) == EXPECTED_FACT
+
+
+def test_replay_leaves_what_has_not_landed_pending(spark, landing, tmp_path):
+    feeds, landed = landing_inputs(spark, landing)
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    wh.run(feeds, landed.where((F.col("table_name") != "raw_products") | (F.col("batch_id") != "20250102")))
+    assert wh.replay("20250102").isEmpty()
+    assert fact_rows(wh.run(feeds, landed)) == EXPECTED_FACT
+
+
+def test_upper_case_header_names_are_bound(spark, tmp_path):
+    write_files(tmp_path / "landing", {**DROP, "raw_products/20250102/products_20250102_230000.csv": "PRODUCT_ID,product_name,Category,price\n55,Lamp,Home,9.50\n"})
+    feeds, _ = landing_inputs(spark, tmp_path / "landing")
+    lamp = feeds["raw_products"].where("product_id = 55").first()
+    assert (lamp["category"], str(lamp["price"])) == ("Home", "9.50")
