@@ -14,6 +14,8 @@ the join, so a text that very many messages share links each reply once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,14 +81,17 @@ def rebuild_conversations(messages: DataFrame, id_col: str = "message_id", text_
     one; rows without an id are left out; repeated ids share their links.
     """
     links = stored(link_quotations(messages, id_col, text_col), "reply_links")
-    reached = links.select("message_id", F.col("parent_id").alias("root"), F.lit(1).alias("turn"))
+    reached = moving = links.select("message_id", F.col("parent_id").alias("root"), F.lit(1).alias("turn"))
+    settled: list[DataFrame] = []
     while True:
         further = reached.select(F.col("message_id").alias("via"), F.col("root").alias("next"), F.col("turn").alias("more"))
-        moved = reached.join(further, reached["root"] == further["via"], "left")
-        moved = moved.select("message_id", F.coalesce("next", "root").alias("root"), (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn"), F.col("next").isNotNull().alias("moved"))
-        moved = stored(moved, "reply_paths")
-        reached = moved.drop("moved")
-        if moved.where("moved").isEmpty():
+        jumped = moving.join(further, moving["root"] == further["via"], "left")
+        jumped = jumped.select("message_id", F.coalesce("next", "root").alias("root"), (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn"), F.col("next").isNotNull().alias("moved"))
+        jumped = stored(jumped, "reply_paths")
+        moving = jumped.where("moved").drop("moved")
+        settled.append(jumped.where("NOT moved").drop("moved"))
+        reached = reduce(DataFrame.unionByName, settled, moving)
+        if moving.isEmpty():
             break
     own = F.array_join(F.transform(F.filter(parse_levels(F.col(text_col)), lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
     texts = messages.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("message_id"), F.trim(own).alias("text"))
