@@ -57,6 +57,17 @@ def dedup_by_key(df: DataFrame, spec: Feed, by_batch: bool = True) -> DataFrame:
     return keep_latest(df, by, order)
 
 
+def splittable(df: DataFrame) -> DataFrame:
+    """``df`` as the small side of a join whose other side may have hot keys.
+
+    Adaptive execution splits a hot key only where both sides arrive straight
+    from a shuffle for the join.  Distinct keys and latest versions are already
+    laid out by their key and would skip that shuffle; spreading them evenly
+    first brings it back, at the price of moving the small side once more.
+    """
+    return df.hint("rebalance")
+
+
 def parent_keys(parent: DataFrame, key: str, as_name: str | None = None) -> DataFrame:
     """Distinct non-NULL parent keys.  The distinct is a partial aggregate,
     so repeated parents (an account sent in every batch) are collapsed
@@ -83,14 +94,14 @@ def keep_with_parent(
     if reduce_parent:
         wanted = df.select(column).where(F.col(column).isNotNull()).distinct()
         keys = keys.join(wanted, column, "left_semi")
-    kept = df.join(keys, on=column, how="left_semi")
+    kept = df.join(splittable(keys), on=column, how="left_semi")
     return kept.select(*df.columns)
 
 
 def drop_with_parent(df: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows whose ``column`` is NULL or matches no parent (the complement of
     :func:`keep_with_parent`)."""
-    dropped = df.join(parent_keys(parent, parent_key, column), on=column, how="left_anti")
+    dropped = df.join(splittable(parent_keys(parent, parent_key, column)), on=column, how="left_anti")
     return dropped.select(*df.columns)
 
 

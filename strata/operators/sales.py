@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import format_date_key, parse_order_date
 from strata.functions.money import line_total
 from strata.functions.states import DEFAULT_STATE, state_partition
+from strata.operators.quality import splittable
 
 CANCELLED = "CANCELLED"
 
@@ -56,7 +57,7 @@ def join_order_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 def join_products(items: DataFrame, products: DataFrame) -> DataFrame:
     """Each line with its product of the same batch; unknown products vanish."""
     p = products.select("batch_id", "product_id", "product_name", "category")
-    return items.join(p, ["batch_id", "product_id"], "inner")
+    return items.join(splittable(p), ["batch_id", "product_id"], "inner")
 
 
 def customer_columns(customers: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def customer_columns(customers: DataFrame) -> DataFrame:
 
 def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order with its customer of the same batch; no match gives NULLs."""
-    return orders.join(customer_columns(customers), ["batch_id", "customer_id"], "left")
+    return orders.join(splittable(customer_columns(customers)), ["batch_id", "customer_id"], "left")
 
 
 def sales_lines(
@@ -91,7 +92,7 @@ def sales_lines(
     )
     i = items.select("batch_id", "order_id", "order_item_id", "product_id", "quantity", "unit_price")
     p = products.select("batch_id", "product_id", "product_name", *product_columns)
-    lines = o.join(i, ["batch_id", "order_id"], "inner").join(p, ["batch_id", "product_id"], "inner")
+    lines = o.join(i, ["batch_id", "order_id"], "inner").join(splittable(p), ["batch_id", "product_id"], "inner")
     lines = join_customers(lines, customers)
     return lines.select(
         "order_id",
@@ -116,7 +117,7 @@ def order_line_totals(items: DataFrame, products: DataFrame) -> DataFrame:
     """Per (batch, order): exact total and count of the lines whose product is
     in the batch's catalogue."""
     known = items.join(
-        products.select("batch_id", "product_id"), ["batch_id", "product_id"], "left_semi"
+        splittable(products.select("batch_id", "product_id")), ["batch_id", "product_id"], "left_semi"
     )
     return known.groupBy("batch_id", "order_id").agg(
         F.sum(line_total()).alias("order_total"), F.count(F.lit(1)).alias("order_count")

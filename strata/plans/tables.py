@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,73 +152,60 @@ class Ledger:
 
 
 class KeyedTable:
-    """A table holding the latest version of each key, maintained by upsert.
-
-    Rows are spread over ``buckets`` hash partitions of the key.  A merge
-    reads only the buckets its incoming keys fall in, combines them with
-    the incoming versions (``max`` over the version order, plus an optional
-    running count), checkpoints the result to cut it loose from the files
-    it was read from, and overwrites just those buckets.
-
-    With ``batch_id`` given, each rewritten bucket records the id; a bucket
-    that already holds that id (or a later one) skips the batch, so a
-    replayed micro-batch is applied exactly once even when it was cut off
-    halfway through its write.
+    """The latest version of each key, maintained by appending.
+
+    A merge only appends the newest version of each incoming key; reading picks
+    the latest one (``max`` over the version order).  Stored files are never
+    rewritten, so a stop during a merge loses nothing, a merge costs as much as
+    its own rows, and repeating one changes nothing.
+
+    With ``count_col`` the table also counts the versions sent.  It then keeps
+    one row per key and ``source_file``, so a file that is merged again, after a
+    stop or under a new stream checkpoint, still counts once.  A file's rows
+    must arrive in one merge, as file streams deliver them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: str,
-        order: Sequence[str],
-        buckets: int = 16,
-        count_col: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, key: str, order: Sequence[str], count_col: str | None = None):
         self.spark = spark
         self.path = path
         self.key = key
         self.order = list(order)
-        self.buckets = buckets
         self.count_col = count_col
-        self._schema: T.StructType | None = None  # of the rows merged last, for a table still without any
 
-    def _bucket(self):
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+    def create(self, schema: T.StructType) -> None:
+        """Make an empty table for rows of ``schema`` where none exists yet."""
+        if read_parquet_or_none(self.spark, self.path) is None:
+            self.merge(empty_frame(self.spark, schema))
+
+    def _latest(self, rows: DataFrame, by: Sequence[str], count: Column | None) -> DataFrame:
+        carried = [c for c in rows.columns if c not in (*by, *self.order, self.count_col)]
+        versions = F.struct(*[c for c in self.order if c not in by], *carried)
+        counts = [] if count is None else [count.alias(self.count_col)]
+        latest = rows.groupBy(*by).agg(F.max(versions).alias("__version"), *counts)
+        return latest.select(*by, "__version.*", *([] if count is None else [self.count_col]))
+
+    def merge(self, incoming: DataFrame) -> None:
+        if self.count_col:
+            rows = self._latest(incoming, [self.key, "source_file"], F.count(F.lit(1)))
+        else:
+            rows = self._latest(incoming, [self.key], None)
+        rows.write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
-        df = read_parquet_or_none(self.spark, self.path)
-        if df is None and self._schema is not None:
-            df = empty_frame(self.spark, self._schema)
-        if df is None:
-            raise ValueError(f"no table at {self.path}")
-        return df.drop("bucket", "applied_batch")
-
-    def merge(self, incoming: DataFrame, batch_id: int | None = None) -> None:
-        latest = latest_versions(incoming, self.key, self.order, count_as=self.count_col)
-        latest = latest.withColumn("bucket", self._bucket())
-        current = read_parquet_or_none(self.spark, self.path)
-        if current is not None and batch_id is not None:
-            done = (
-                current.groupBy("bucket")
-                .agg(F.max("applied_batch").alias("applied"))
-                .where(F.col("applied") >= batch_id)
-                .select("bucket")
-            )
-            latest = latest.join(done, "bucket", "left_anti")
-        if current is not None:
-            touched = latest.select("bucket").distinct()
-            current = current.join(touched, "bucket", "left_semi").drop("applied_batch")
-            both = current.unionByName(latest)
-            carried = [c for c in latest.columns if c not in (self.key, "bucket", self.count_col, *self.order)]
-            aggs = [F.max(F.struct(*self.order, *carried)).alias("__v")]
-            if self.count_col:
-                aggs.append(F.sum(self.count_col).alias(self.count_col))
-            merged = both.groupBy(self.key, "bucket").agg(*aggs)
-            merged = merged.select(self.key, "bucket", "__v.*", *([self.count_col] if self.count_col else []))
-            latest = merged.select(*latest.columns)
-        latest = latest.withColumn("applied_batch", F.lit(batch_id if batch_id is not None else -1).cast("long"))
-        # Cut lineage: the merged rows must not depend on the files about to be replaced.
-        latest = latest.checkpoint()
-        self._schema = latest.schema
-        write_partitions(latest, self.path, ["bucket"])
+        rows = self.spark.read.parquet(self.path)
+        if not self.count_col:
+            return self._latest(rows, [self.key], None)
+        once = self._latest(rows, [self.key, "source_file"], F.max(self.count_col))
+        return self._latest(once, [self.key], F.sum(self.count_col))
+
+    def compacted(self, path: str) -> KeyedTable:
+        """A copy at ``path`` without superseded rows, to go on with in place of
+        this table; run it now and then, while nothing is being merged."""
+        copy = KeyedTable(self.spark, path, self.key, self.order, self.count_col)
+        rows = self.spark.read.parquet(self.path)
+        if self.count_col:
+            rows = self._latest(rows, [self.key, "source_file"], F.max(self.count_col))
+        else:
+            rows = self._latest(rows, [self.key], None)
+        rows.write.parquet(path)
+        return copy

@@ -128,15 +128,20 @@ def test_merge_latest_batch_by_batch_equals_all_at_once(spark):
     assert {tuple(r) for r in again.collect()} == {tuple(r) for r in step.collect()}
 
 
-def test_keyed_table_upsert_counts_each_batch_once(spark):
-    table = KeyedTable(spark, new_work_dir(spark, "keyed_test"), key="id", order=["batch_id", "v"], buckets=4, count_col="versions")
-    b1 = spark.createDataFrame([(1, "x", "b1"), (2, "y", "b1"), (1, "x", "b1")], "id int, v string, batch_id string")
-    b2 = spark.createDataFrame([(1, "z", "b2"), (3, "w", "b2")], "id int, v string, batch_id string")
-    table.merge(b1, batch_id=0)
-    table.merge(b2, batch_id=1)
-    table.merge(b2, batch_id=1)  # a replayed micro-batch is skipped
-    got = {tuple(r) for r in table.read().select("id", "v", "batch_id", "versions").collect()}
-    assert got == {(1, "z", "b2", 3), (2, "y", "b1", 1), (3, "w", "b2", 1)}
+def test_keyed_table_counts_each_file_once(spark):
+    table = KeyedTable(spark, new_work_dir(spark, "keyed_test"), key="id", order=["batch_id", "v"], count_col="versions")
+    schema = "id int, v string, batch_id string, source_file string"
+    first = spark.createDataFrame([(1, "x", "b1", "f1"), (2, "y", "b1", "f1"), (1, "x", "b1", "f1")], schema)
+    second = spark.createDataFrame([(1, "z", "b2", "f2"), (3, "w", "b2", "f2")], schema)
+    table.create(first.schema)
+    assert table.read().count() == 0
+    table.merge(second)
+    table.merge(first)
+    table.merge(second)  # the same file again, as after a stop or under a new checkpoint
+    table.create(first.schema)  # keeps what is there
+    expected = {(1, "z", "b2", 3), (2, "y", "b1", 1), (3, "w", "b2", 1)}
+    for t in (table, table.compacted(new_work_dir(spark, "keyed_test"))):
+        assert {tuple(r) for r in t.read().select("id", "v", "batch_id", "versions").collect()} == expected
 
 
 def _union_find(pairs, nodes):

@@ -9,6 +9,10 @@ import io
 import pytest
 from test_oracle import CASES
 
+from pyspark.sql import functions as F
+
+from strata.operators.quality import keep_with_parent
+from strata.operators.sales import join_products, order_line_totals
 from strata.plans import analytics, cleaning
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -42,3 +46,44 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_dedup_limits_rows_before_the_shuffle(spark, data_dir):
     text = plan_text(cleaning.dedup_by_key(spark, str(data_dir / "sf0.001")))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+
+@pytest.mark.parametrize("join", ["products", "totals", "parents"])
+def test_hot_keys_are_split(spark, join):
+    """Half of the lines are of one product; the catalogue is already laid out by product."""
+    lines = spark.range(0, 200_000, 1, 8).select(
+        F.lit("20250301").alias("batch_id"),
+        F.col("id").alias("order_item_id"),
+        (F.col("id") % 50_000).alias("order_id"),
+        F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 1000).alias("product_id"),
+        F.lit(2).alias("quantity"),
+        F.lit("1.50").cast("decimal(12,2)").alias("unit_price"),
+    )
+    sent = spark.range(0, 3000).select(F.lit("20250301").alias("batch_id"), (F.col("id") % 1000).alias("product_id"))
+    products = sent.groupBy("batch_id", "product_id").agg(F.lit("lamp").alias("product_name"), F.lit("home").alias("category"))
+    before = {name: spark.conf.get(name, None) for name in SKEW_SETTINGS}
+    try:
+        for name, value in SKEW_SETTINGS.items():
+            spark.conf.set(name, value)
+        if join == "products":
+            df = join_products(lines, products)
+        elif join == "totals":
+            df = order_line_totals(lines, products)
+        else:
+            df = keep_with_parent(lines, "product_id", products, "product_id")
+        rows = df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert len(rows) == (50_000 if join == "totals" else 200_000)
+    assert "skew=true" in plan

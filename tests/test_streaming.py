@@ -53,14 +53,28 @@ def test_ingest_takes_each_file_once_across_restarts(spark, tmp_path):
 def test_streaming_upsert_keeps_latest_version(spark, tmp_path):
     landing, ckpt = tmp_path / "landing", str(tmp_path / "ckpt")
     spec = FEEDS["raw_orders"]
-    table = current_orders_table(spark, str(tmp_path / "current"), buckets=4)
+    table = current_orders_table(spark, str(tmp_path / "current"))
     put(landing, "20250301/orders_a_20250301_080000.csv", ORDERS_HEADER + "1,2025-03-01,7,5.00,PENDING\n2,2025-03-01,8,1.00,PENDING\n")
     upsert_stream(feed_stream(spark, str(landing), spec, files_per_trigger=1), table, ckpt)
     put(landing, "20250302/orders_b_20250302_080000.csv", ORDERS_HEADER + "1,2025-03-01,7,5.00,SHIPPED\n,2025-03-02,9,1.00,PENDING\n")
     put(landing, "20250301/orders_c_20250301_090000.csv", ORDERS_HEADER + "2,2025-03-01,8,1.00,CANCELLED\n")
     upsert_stream(feed_stream(spark, str(landing), spec, files_per_trigger=1), table, ckpt)
     got = {r["order_id"]: (r["order_status"], r["batch_id"], r["versions"]) for r in read_current(table).collect()}
-    assert got == {1: ("SHIPPED", "20250302", 2), 2: ("CANCELLED", "20250301", 2)}
+    expected = {1: ("SHIPPED", "20250302", 2), 2: ("CANCELLED", "20250301", 2)}
+    assert got == expected
+
+    # a lost checkpoint reads every file again: new files count, known ones don't count twice
+    put(landing, "20250303/orders_d_20250303_080000.csv", ORDERS_HEADER + "3,2025-03-03,7,2.00,PENDING\n")
+    upsert_stream(feed_stream(spark, str(landing), spec, files_per_trigger=4), table, str(tmp_path / "new_ckpt"))
+    got = {r["order_id"]: (r["order_status"], r["batch_id"], r["versions"]) for r in read_current(table).collect()}
+    assert got == expected | {3: ("PENDING", "20250303", 1)}
+
+
+def test_streaming_upsert_of_no_files_gives_an_empty_table(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    table = current_orders_table(spark, str(tmp_path / "current"))
+    upsert_stream(feed_stream(spark, str(tmp_path / "landing"), FEEDS["raw_orders"]), table, str(tmp_path / "ckpt"))
+    assert read_current(table).count() == 0
 
 
 def test_ingest_refuses_a_reordered_header(spark, tmp_path):
