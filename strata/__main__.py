@@ -19,12 +19,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from strata.plans import analytics, audits, cleaning, gold, history
+from strata.plans import analytics, audits, cleaning, gold, history, reviews
 from strata.plans.layers import Warehouse
 from strata.session import configure
 from strata.sources.feeds import FEED_ORDER, read_feed, read_table
 
-REPORT_MODULES = (analytics, audits, cleaning, gold, history)
+REPORT_MODULES = (analytics, audits, cleaning, gold, history, reviews)
 
 
 def report_job(name: str):

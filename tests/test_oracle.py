@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same, duck
 
-from strata.plans import analytics, audits, cleaning, gold, history, layers
+from strata.plans import analytics, audits, cleaning, gold, history, layers, reviews
 
 CASES = {
     "add_file_timestamp": (cleaning.add_file_timestamp, cleaning.ADD_FILE_TIMESTAMP_SQL),
@@ -82,6 +82,11 @@ CASES = {
     "customer_dimension_upsert": (history.customer_dimension_upsert, history.CUSTOMER_DIMENSION_UPSERT_SQL),
     "product_price_history": (history.product_price_history, history.PRODUCT_PRICE_HISTORY_SQL),
     "customer_address_history": (history.customer_address_history, history.CUSTOMER_ADDRESS_HISTORY_SQL),
+    "sales_across_batches": (reviews.sales_across_batches, reviews.SALES_ACROSS_BATCHES_SQL),
+    "product_catalogue_changes": (reviews.product_catalogue_changes, reviews.PRODUCT_CATALOGUE_CHANGES_SQL),
+    "repeat_purchase_interval": (reviews.repeat_purchase_interval, reviews.REPEAT_PURCHASE_INTERVAL_SQL),
+    "revenue_leakage": (reviews.revenue_leakage, reviews.REVENUE_LEAKAGE_SQL),
+    "quantity_outliers": (reviews.quantity_outliers, reviews.QUANTITY_OUTLIERS_SQL),
 }
 
 WRITING_JOBS = {
