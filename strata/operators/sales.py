@@ -113,6 +113,13 @@ def sales_lines(
     )
 
 
+def product_lines(orders: DataFrame, items: DataFrame, products: DataFrame, product_columns: tuple[str, ...] = ()) -> DataFrame:
+    """The lines of :func:`sales_lines` without customers, for product reports."""
+    lines = join_order_items(exclude_cancelled(orders), items)
+    lines = lines.join(splittable(products.select("batch_id", "product_id", *product_columns)), ["batch_id", "product_id"])
+    return lines.select("batch_id", "order_id", "product_id", "quantity", line_total().alias("total_sales"), *product_columns)
+
+
 def order_line_totals(items: DataFrame, products: DataFrame) -> DataFrame:
     """Per (batch, order): exact total and count of the lines whose product is
     in the batch's catalogue."""

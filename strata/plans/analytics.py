@@ -97,41 +97,16 @@ REVENUE_BY_STATE_BATCH_SQL = with_sales(
 )
 
 
-def approx_distinct_customers_by_state(
-    spark: SparkSession, root: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
+def approx_distinct_customers_by_state(spark: SparkSession, root: str, log_entries: int = 15) -> DataFrame:
     """Distinct customers per (batch, state partition) at bounded error.
 
-    Large groups use a HyperLogLog++ sketch (relative standard deviation
-    ``rsd``; the sketches merge map-side, so no group's ids are gathered in
-    one place).  Groups whose estimate is below ``exact_below`` are counted
-    exactly from their (group, customer) pairs, so small groups carry no
-    sketch error at all.
+    A theta sketch of 2^``log_entries`` entries is exact until it is full and
+    has a relative standard error of about 0.6% beyond.  Sketches merge
+    map-side, so no group's ids are gathered in one place.
     """
-    fact = open_model(spark, root).fact_sales.select("batch_id", "state_partition", "customer_id")
-    # Both passes read this narrow projection; checkpointing it keeps the
-    # fact table from being computed twice.
-    fact = fact.checkpoint()
-    keys = ["batch_id", "state_partition"]
-    estimate = fact.groupBy(*keys).agg(F.approx_count_distinct("customer_id", rsd).alias("estimate"))
-    small = estimate.where(F.col("estimate") < exact_below).select(*keys)
-    exact = (
-        fact.join(small, keys, "left_semi")
-        .where(F.col("customer_id").isNotNull())
-        .distinct()
-        .groupBy(*keys)
-        .agg(_count("exact"))
-    )
-    out = estimate.join(exact, keys, "left")
-    return out.select(
-        *keys,
-        F.coalesce(
-            F.col("exact"),
-            F.when(F.col("estimate") < exact_below, F.lit(0)).otherwise(F.col("estimate")),
-        )
-        .cast("double")
-        .alias("customers"),
-    )
+    fact = open_model(spark, root).fact_sales
+    sketches = fact.groupBy("batch_id", "state_partition").agg(F.theta_sketch_agg("customer_id", log_entries).alias("sketch"))
+    return sketches.select("batch_id", "state_partition", F.theta_sketch_estimate("sketch").cast("double").alias("customers"))
 
 
 APPROX_DISTINCT_CUSTOMERS_BY_STATE_SQL = with_sales(
@@ -189,9 +164,7 @@ BASKET_PAIRS_SQL = with_sales(
 
 def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     m = open_model(spark, root)
-    lines = sales.sales_lines(
-        m.silver_orders, m.silver_order_items, m.silver_products, m.silver_customers, ("category",)
-    )
+    lines = sales.product_lines(m.silver_orders, m.silver_order_items, m.silver_products, ("category",))
     return lines.groupBy("category").agg(
         F.sum("total_sales").cast(MONEY).alias("revenue"),
         F.sum(F.col("quantity").cast("bigint")).alias("units"),
@@ -211,7 +184,8 @@ def top_products_by_revenue(spark: SparkSession, root: str, n: int = 10) -> Data
     ``orderBy(...).limit(n)`` runs as a per-partition top-k merged on one
     task, so only ``n`` rows per partition travel.
     """
-    lines = open_model(spark, root).sales_lines
+    m = open_model(spark, root)
+    lines = sales.product_lines(m.silver_orders, m.silver_order_items, m.silver_products)
     per_product = lines.groupBy("product_id").agg(
         F.coalesce(F.sum("total_sales"), F.lit(0)).cast(MONEY).alias("revenue"),
         F.coalesce(F.sum(F.col("quantity").cast("bigint")), F.lit(0)).alias("units"),

@@ -19,7 +19,6 @@ from strata.operators import quality
 from strata.plans.stored import open_model
 from strata.plans.sql_fragments import BATCH_SQL, FILE_TIME_SQL, with_silver
 from strata.operators.silver import clean_feed
-from strata.sources.landing import union_by_name
 from strata.sources.feeds import ORDER_ITEMS, ORDERS, read_feed
 
 # -- bronze shape --------------------------------------------------------------
@@ -172,7 +171,7 @@ ORPHAN_ORDERS_REPORT_SQL = with_silver(
 def _batch_filter(batches: list[str]):
     """Rows of the given batches.  The ``contains`` pre-filter is pushed into
     the Parquet scan; the exact test on the parsed batch follows."""
-    pre = reduce(lambda a, b: a | b, [F.col("source_file").contains(f"/{b}/") for b in batches])
+    pre = reduce(lambda a, b: a | b, [F.col("source_file").contains(f"{b}/") for b in batches])
     return pre & batch_of("source_file").isin(batches)
 
 
@@ -208,9 +207,8 @@ UNION_BATCHES = [f"202503{d:02d}" for d in range(1, 8)]
 def union_batches(
     spark: SparkSession, root: str, feed_name: str = "raw_orders", batches: list[str] | None = None
 ) -> DataFrame:
-    """Several batches of a feed appended by column name, repeats kept."""
-    batches = batches or UNION_BATCHES
-    return union_by_name([scan_batch(spark, root, feed_name, b) for b in batches])
+    """Several batches of a feed as one table, repeats kept; one scan reads all."""
+    return scan_batch_list(spark, root, feed_name, batches or UNION_BATCHES)
 
 
 UNION_BATCHES_SQL = (

@@ -34,7 +34,7 @@ def test_no_python_in_plan(spark, data_dir, name):
 
 def test_batch_filter_reaches_the_scan(spark, data_dir):
     text = plan_text(cleaning.scan_batch(spark, str(data_dir / "sf0.001")))
-    assert "StringContains(source_file,/20250305/)" in text.split("PushedFilters:")[1].splitlines()[0]
+    assert "StringContains(source_file,20250305/)" in text.split("PushedFilters:")[1].splitlines()[0]
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
