@@ -33,11 +33,12 @@ from pyspark.sql import types as T
 from strata.functions.lineage import batch_of
 from strata.functions.states import DEFAULT_STATE
 from strata.operators import sales, silver
-from strata.plans import audits
+from strata.operators.headers import audit_headers
 from strata.plans.model import SalesModel
 from strata.plans.sql_fragments import BATCH_SQL, with_sales, with_silver
 from strata.plans.tables import (
     Ledger,
+    empty_frame,
     read_parquet_or_none,
     read_partitioned,
     replace_batch,
@@ -46,6 +47,7 @@ from strata.plans.tables import (
 )
 from strata.scratch import new_work_dir
 from strata.sources.feeds import FEED_ORDER, FEEDS, read_feed, read_table, with_lineage
+from strata.sources.landing import csv_feed_reader, list_landed_files, with_header_lines
 
 FACT_SCHEMA = T.StructType(
     [
@@ -113,12 +115,27 @@ class Warehouse:
     def _pending(self, layer: str, candidates: DataFrame) -> dict[str, list[str]]:
         """(table -> sorted batch ids) present in ``candidates`` but not yet
         in ``layer``'s ledger.  Only batch names are collected."""
+        return self._batches(self.unfinished(layer, candidates))
+
+    def unfinished(self, layer: str, rows: DataFrame) -> DataFrame:
+        """Rows whose (table_name, batch_id) ``layer`` has not finished."""
         done = self.ledger.read(layer).where(F.col("row_count").isNotNull()).select("table_name", "batch_id")
-        rows = candidates.join(done, ["table_name", "batch_id"], "left_anti").distinct().collect()
-        pending: dict[str, list[str]] = {}
-        for r in rows:
-            pending.setdefault(r["table_name"], []).append(r["batch_id"])
-        return {t: sorted(b) for t, b in pending.items()}
+        return rows.join(done, ["table_name", "batch_id"], "left_anti")
+
+    @staticmethod
+    def _batches(pairs: DataFrame) -> dict[str, list[str]]:
+        found: dict[str, list[str]] = {}
+        for r in pairs.select("table_name", "batch_id").distinct().collect():
+            found.setdefault(r["table_name"], []).append(r["batch_id"])
+        return {t: sorted(b) for t, b in found.items()}
+
+    def _clear(self, layer: str, name: str, batches: Sequence[str]) -> None:
+        """Empty these batches of a table before they are written anew, so that
+        nothing stays of partitions that the new rows lack.  Their ledger rows
+        are open or outdated, so a run that stops here is completed by the next."""
+        empty = empty_frame(self.spark, self.read_layer(layer, name).schema)
+        for batch_id in batches:
+            replace_batch(empty, self.table_path(layer, name), batch_id, ["state_partition"] if layer == "gold" else ())
 
     def _ledger_rows(self, counts: DataFrame, table: str, batches: list[str]) -> DataFrame:
         """Ledger rows for every processed batch, 0 where nothing was written."""
@@ -157,11 +174,17 @@ class Warehouse:
         rows`` that reads only those batches (such as
         :func:`strata.sources.landing.csv_feed_reader`, which opens only the
         pending batches' files).  ``landed_files`` lists the landed files, so
-        batches whose files are all header-only are recorded with 0 rows.
+        batches whose files are all header-only are recorded with 0 rows.  If
+        it has their ``header_line``, missing and unexpected columns of each
+        loaded file are reported in ``bronze/_header_audit``.
         """
         run_id = _run_id()
         landed = landed_files.select("table_name", "batch_id").distinct()
         pending = self._pending("bronze", landed)
+        reopened = self._batches(self.ledger.read("bronze").where("row_count IS NULL"))
+        if pending and "header_line" in landed_files.columns:
+            audit = audit_headers(self.unfinished("bronze", landed_files), ("file_path", "table_name", "batch_id"))
+            write_partitions(audit, f"{self.path}/bronze/_header_audit", ["table_name", "batch_id"])
         done = []
         for name in FEED_ORDER:
             batches = pending.get(name, [])
@@ -174,6 +197,7 @@ class Warehouse:
             else:
                 continue
             rows = with_lineage(source).where(_isin("batch_id", batches))
+            self._clear("bronze", name, sorted({*batches} & {*reopened.get(name, [])}))
             write_partitions(rows.select(*bronze_schema(name).names, "batch_id"), self.table_path("bronze", name), ["batch_id"])
             if name in PARENT_FEEDS:
                 self._extend_key_table(name, batches, run_id)
@@ -181,6 +205,19 @@ class Warehouse:
         self._commit("bronze", done, run_id)
         return self.ledger.read("bronze").select("table_name", "batch_id", "row_count")
 
+    def reload(self, pairs: DataFrame) -> None:
+        """Open these (table_name, batch_id) pairs in bronze again, because files
+        landed after they were loaded.  The next :meth:`run` takes them from
+        landing anew and renews every later layer that depends on them."""
+        opened = pairs.select("table_name", "batch_id").distinct()
+        self._commit("bronze", [opened.withColumn("row_count", F.lit(None).cast("bigint"))], _run_id())
+
+    def reloaded_batches(self) -> dict[str, list[str]]:
+        """Batches that bronze loaded again after silver had cleaned them, per feed."""
+        cleaned = self.ledger.read("silver").select("table_name", "batch_id", F.col("run_id").alias("cleaned"))
+        loaded = self.ledger.read("bronze").where("row_count IS NOT NULL")
+        return self._batches(loaded.join(cleaned, ["table_name", "batch_id"]).where("run_id > cleaned"))
+
     # -- bronze -> silver -----------------------------------------------------
     def _silver_frames(
         self,
@@ -279,7 +316,7 @@ class Warehouse:
         stored = bronze is None
         if stored:
             bronze = self._bronze_tables()
-            candidates = self.ledger.read("bronze").select("table_name", "batch_id")
+            candidates = self.ledger.read("bronze").where("row_count IS NOT NULL").select("table_name", "batch_id")
         else:
             bronze = dict(bronze)
             candidates = None
@@ -287,8 +324,14 @@ class Warehouse:
                 pairs = bronze[name].select(F.lit(name).alias("table_name"), "batch_id").distinct()
                 candidates = pairs if candidates is None else candidates.unionByName(pairs)
         pending = self._pending("silver", candidates)
-        for name, batches in (self.outdated_silver() if stored else {}).items():
-            pending[name] = sorted({*pending.get(name, []), *batches})
+        if stored:
+            reloaded = self.reloaded_batches()
+            for name, batches in [*self.outdated_silver().items(), *reloaded.items()]:
+                pending[name] = sorted({*pending.get(name, []), *batches})
+            for name, batches in reloaded.items():
+                self._clear("silver", name, batches)
+                if name == "raw_order_items":
+                    self._clear("quarantine", name, batches)
         self._write_silver(bronze, pending, run_id, replace=False, parents=self._parents() if stored else None)
         return self.ledger.read("silver").select("table_name", "batch_id", "row_count", "quarantined")
 
@@ -364,8 +407,14 @@ class Warehouse:
         batches = self._pending("gold", candidates).get("fact_sales", [])
         if silver_tables is None:
             cleaned = self.ledger.read("silver").groupBy("batch_id").agg(F.max("run_id").alias("cleaned"))
-            built = self.ledger.read("gold").select("batch_id", "run_id").join(cleaned, "batch_id").where("cleaned > run_id")
-            batches = sorted({*batches, *(r["batch_id"] for r in built.join(ready, "batch_id", "left_semi").collect())})
+            built = self.ledger.read("gold").where("row_count IS NOT NULL").join(cleaned, "batch_id").where("cleaned > run_id")
+            outdated = self._batches(built).get("fact_sales", [])
+            usable = self._batches(built.join(ready, "batch_id", "left_semi")).get("fact_sales", [])
+            batches = sorted({*batches, *usable})
+            if unready := sorted({*outdated} - {*usable}):
+                self._clear("gold", "fact_sales", unready)
+                opened = values_frame(self.spark, "batch_id", unready)
+                self._commit("gold", [opened.select(F.lit("fact_sales").alias("table_name"), "batch_id", F.lit(None).cast("bigint").alias("row_count"))], run_id)
         if batches:
             self._write_gold(s, batches)
             counts = self._written_counts("gold", "fact_sales", batches)
@@ -377,11 +426,8 @@ class Warehouse:
         replaced as a whole, so no state folder of an earlier write stays."""
         path = self.table_path("gold", "fact_sales")
         written = self.read_layer("gold", "fact_sales").where(_isin("batch_id", batches)).select("batch_id").distinct()
-        old = sorted(r["batch_id"] for r in written.collect())
-        for batch_id in old:
-            replace_batch(self._fact(s, [batch_id]), path, batch_id, ["state_partition"])
-        if new := sorted({*batches} - {*old}):
-            write_partitions(self._fact(s, new), path, ["batch_id", "state_partition"])
+        self._clear("gold", "fact_sales", sorted(r["batch_id"] for r in written.collect()))
+        write_partitions(self._fact(s, batches), path, ["batch_id", "state_partition"])
 
     # -- all stages, replay ----------------------------------------------------
     def run(self, feeds: FeedSource, landed_files: DataFrame) -> DataFrame:
@@ -437,6 +483,32 @@ class Warehouse:
         return self.read_layer("gold", "fact_sales").where(F.col("batch_id") == batch_id)
 
 
+def run_landing(spark: SparkSession, landing: str, warehouse: str, default_state: str = DEFAULT_STATE) -> DataFrame:
+    """Load new CSV files of a landing area through all layers; return the facts.
+
+    Only files of batches that bronze has not finished are opened."""
+    wh = Warehouse(spark, warehouse, default_state)
+    files = with_header_lines(wh.unfinished("bronze", list_landed_files(spark, landing)))
+    return wh.run(csv_feed_reader(spark, files), files)
+
+
+def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Fact rows that differ between two states of the fact table, with order
+    totals and line counts of both.  A row that stands in one state only is
+    ``added`` or ``removed``; NULL equals NULL."""
+    key = ["batch_id", "order_id"]
+    values = F.struct(*[c for c in before.columns if c not in key])
+    both = before.select(*key, values.alias("old")).join(after.select(*key, values.alias("new")), key, "full")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *key,
+        F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed").alias("change"),
+        F.col("old.order_total").alias("total_before"),
+        F.col("new.order_total").alias("total_after"),
+        F.col("old.order_count").alias("lines_before"),
+        F.col("new.order_count").alias("lines_after"),
+    )
+
+
 # -- jobs over a folder of feed tables -------------------------------------------
 
 
@@ -445,13 +517,12 @@ def _feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def raw_to_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """Load every landed feed file into a fresh bronze layer, write the
-    header audit next to it, and return the bronze ledger.  The load runs a
+    """Load every landed feed file into a fresh bronze layer, with the header
+    audit next to it, and return the bronze ledger.  The load runs a
     second time to show that nothing is pending any more."""
     wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
     landed = read_table(spark, root, "landed_files")
     wh.load_bronze(_feeds(spark, root), landed)
-    write_partitions(audits.audit_schema(spark, root), f"{wh.path}/bronze/_header_audit", ["table_name"])
     return wh.load_bronze(_feeds(spark, root), landed)
 
 

@@ -75,7 +75,7 @@ def with_string_partitions(schema: T.StructType, partitions: Sequence[str]) -> T
     return T.StructType(fields + [T.StructField(p, T.StringType()) for p in partitions])
 
 
-def write_partitions(df: DataFrame, path: str, partitions: Sequence[str]) -> None:
+def write_partitions(df: DataFrame, path: str, partitions: Sequence[str], file_format: str = "parquet", **options) -> None:
     """Write ``df`` partitioned by ``partitions``, replacing exactly the
     partitions it contains and leaving all others untouched.
 
@@ -86,8 +86,10 @@ def write_partitions(df: DataFrame, path: str, partitions: Sequence[str]) -> Non
         df.hint("rebalance", *partitions)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .options(**options)
         .partitionBy(*partitions)
-        .parquet(path)
+        .format(file_format)
+        .save(path)
     )
 
 

@@ -15,10 +15,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans.layers import Warehouse, bronze_schema
+from strata.plans.layers import Warehouse, bronze_schema, fact_changes, run_landing
 from strata.plans.tables import replace_batch, write_partitions
 from strata.sources.feeds import FEED_ORDER, FEEDS, with_lineage
-from strata.sources.landing import csv_feed_reader, list_landed_files, read_landed_csv
+from strata.sources.landing import csv_feed_reader, list_landed_files, read_landed_csv, with_header_lines
 
 DROP = {
     "raw_customers/20250101/customers_20250101_080000.csv": """customer_id,full_name,email,address,city,state
@@ -99,7 +99,7 @@ def write_files(root: Path, files: dict[str, str]) -> None:
 
 
 def landing_inputs(spark, landing: Path):
-    listings = {name: list_landed_files(spark, str(landing), name) for name in FEED_ORDER}
+    listings = {name: with_header_lines(list_landed_files(spark, str(landing), name)) for name in FEED_ORDER}
     feeds = {name: read_landed_csv(spark, listings[name], FEEDS[name], lineage=False) for name in FEED_ORDER}
     landed = None
     for df in listings.values():
@@ -303,3 +303,38 @@ def test_upper_case_header_names_are_bound(spark, tmp_path):
     feeds, _ = landing_inputs(spark, tmp_path / "landing")
     lamp = feeds["raw_products"].where("product_id = 55").first()
     assert (lamp["category"], str(lamp["price"])) == ("Home", "9.50")
+
+
+def test_values_survive_csv_quoting_and_empty_fields_are_null(spark, tmp_path):
+    text = 'full_name,CUSTOMER_ID,note,state\n" Ann ""A"" Lee\\,\nJr ",1,x,""\n,2,,TX\n'
+    write_files(tmp_path / "landing", {"raw_customers/20250101/customers.csv": text})
+    files = with_header_lines(list_landed_files(spark, str(tmp_path / "landing")))
+    rows = read_landed_csv(spark, files, FEEDS["raw_customers"]).orderBy("customer_id").collect()
+    assert [(r["customer_id"], r["full_name"], r["state"], r["email"]) for r in rows] == [(1, ' Ann "A" Lee\\,\nJr ', None, None), (2, None, "TX", None)]
+
+
+def test_landing_folder_loads_in_steps_and_audits_headers(spark, landing, tmp_path):
+    late = "raw_customers/20250102/customers_20250102_080000.csv"
+    write_files(tmp_path / "drop", {k: v for k, v in DROP.items() if k != late})
+    run_landing(spark, str(tmp_path / "drop"), str(tmp_path / "warehouse"))
+    write_files(tmp_path / "drop", {late: DROP[late].replace("customer_id", "Customer_ID")})
+    assert fact_rows(run_landing(spark, str(tmp_path / "drop"), str(tmp_path / "warehouse"))) == EXPECTED_FACT
+    audit = spark.read.parquet(str(tmp_path / "warehouse" / "bronze" / "_header_audit"))
+    assert audit.count() == len(DROP)
+    assert [(r["missing"], r["extra"]) for r in audit.where("NOT ok").collect()] == [(["customer_id"], ["Customer_ID"])]
+
+
+def test_reload_takes_files_that_landed_after_their_batch(spark, landing, tmp_path):
+    """The late file turns the batch's only returned line into a sale and adds a customer."""
+    warehouse = str(tmp_path / "warehouse")
+    before = run_landing(spark, str(landing), warehouse).checkpoint()
+    write_files(landing, {
+        "raw_order_items/20250101/items_20250101_230000.csv": "order_item_id,order_id,product_id,quantity,unit_price\n3,100,10,1,2.50\n",
+        "raw_customers/20250101/customers_20250101_230000.csv": "customer_id,full_name,email,address,city,state\n99,Flo Moe,f@example.com,1 A St,Reno,NV\n",
+    })
+    wh = Warehouse(spark, warehouse)
+    wh.reload(list_landed_files(spark, str(landing)).where("file_name LIKE '%_230000.csv'"))
+    after = run_landing(spark, str(landing), warehouse)
+    changes = {(r["order_id"], r["change"], r["total_before"], r["total_after"], r["lines_before"], r["lines_after"]) for r in fact_changes(before, after).collect()}
+    assert changes == {(100, "changed", Decimal("9.00"), Decimal("11.50"), 2, 3), (103, "added", None, Decimal("2.50"), None, 1)}
+    assert wh.read_layer("quarantine", "raw_order_items").isEmpty()
