@@ -7,9 +7,11 @@ that wrote these texts.  Following the links to their start gives the
 conversation and the place of every message in it; the quotes are dropped.
 
 A reply that quotes all levels of its parent is linked by all of them, so equal
-short answers are told apart by what they answer.  Where that fails the text of
-one level decides.  Hashes are reduced to the first message that has them before
-the join, so a text that very many messages share links each reply once.
+short answers are told apart by what they answer.  A reply whose quotation was
+cut off is linked by all the levels that it still holds; where that fails too,
+the text of one level decides.  Hashes are reduced to the first message that has
+them before the join, so a text that very many messages share links each reply
+once.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strata.scratch import stored
 
-_QUOTED = r"^[ \t]*(?:>[ \t]*)+"
+_QUOTED = r"^[ \t]*>[> \t]*"
 #: The line that mail programs put above a quotation.
 _INTRODUCTION = r"^(?:On .{4,200} wrote|.{4,200} (?:schrieb|écrit|escribió)) ?:[ \t]*$"
 
@@ -40,14 +42,66 @@ def parse_levels(text: Column) -> Column:
     return F.transform(lines, lambda line: F.struct(_level(line).alias("level"), F.regexp_replace(line, _QUOTED, "").alias("line")))
 
 
-def _from_level(lines: Column, level: Column) -> Column:
-    """Hash of the text from a level on, with levels counted from there."""
-    parts = F.filter(lines, lambda x: (x["level"] >= level) & (F.trim(x["line"]) != ""))
-    return F.xxhash64(_normalised(F.array_join(F.transform(parts, lambda x: F.concat((x["level"] - level).cast("string"), F.lit(" "), x["line"])), "\n")))
-
-
-def _at_level(lines: Column, level: Column) -> Column:
-    return _normalised(F.array_join(F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["line"]), "\n"))
+def _parsed(messages: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``message_id``, the ``text`` written in each message, and ``levels``: the
+    (level, hash) of every level that has text, the lowest first."""
+    lines = messages.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("message_id"), parse_levels(F.col(text_col)).alias("lines"))
+    own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
+    placed = F.transform(F.filter("lines", lambda x: x["line"].rlike(r"\S")), lambda x, at: F.struct(x["level"], at.alias("at"), x["line"]))
+    ordered = lines.select("message_id", F.trim(own).alias("text"), F.sort_array(placed).alias("lines"))
+    is_first = lambda x, at: (at == 0) | (F.get("lines", at - 1)["level"] != x["level"])
+    starts = F.filter(F.transform("lines", lambda x, at: F.when(is_first(x, at), at)), lambda at: at.isNotNull())
+    ordered = ordered.withColumn("starts", starts)
+
+    def hashed(start: Column, k: Column) -> Column:
+        end = F.coalesce(F.get("starts", k + 1), F.size("lines"))
+        text = F.array_join(F.transform(F.slice("lines", start + 1, end - start), lambda x: x["line"]), "\n")
+        return F.struct(F.get("lines", start)["level"].alias("level"), F.xxhash64(_normalised(text)).alias("hash"))
+
+    return stored(ordered.select("message_id", "text", F.transform("starts", hashed).alias("levels")), "parsed_messages")
+
+
+def _from(levels: Column, place: Column) -> Column:
+    """The levels from a place (1 for the first) on, counted from there."""
+    rest = F.slice(levels, place, F.size(levels))
+    return F.transform(rest, lambda x: F.struct((x["level"] - F.get(levels, place - 1)["level"]).alias("level"), x["hash"].alias("hash")))
+
+
+def _first_writers(texts: DataFrame, *keys: str) -> DataFrame:
+    return texts.groupBy(*keys).agg(F.min("message_id").alias("origin"))
+
+
+def _nearest_origins(quotes: DataFrame, written: DataFrame) -> DataFrame:
+    """``message_id`` and ``parent_id`` for the rows (message_id, place, quote)
+    of which a text is known, by the smallest place of each message."""
+    quotes = stored(quotes.withColumn("hash", F.xxhash64("quote")), "quotes")
+    whole = stored(_first_writers(written.select("message_id", F.xxhash64("levels").alias("hash")), "hash"), "written_texts")
+    found = stored(quotes.join(whole, "hash").where("origin < message_id").select("message_id", "place", F.lit(0).alias("missed"), "origin"), "whole_quotes")
+
+    # The beginning of a text is hashed only at the depths at which a quotation of it ends.
+    depths = F.array_distinct(F.array(F.size("quote"), F.lit(1)))
+    beginning = lambda levels: F.xxhash64(F.slice(levels, F.lit(1), F.col("depth")))
+    cut = quotes.join(found, ["message_id", "place"], "left_anti").select("message_id", "place", "quote", F.explode(depths).alias("depth"))
+    cut = stored(cut.select("message_id", "place", "depth", (F.size("quote") - F.col("depth")).alias("missed"), F.get("quote", F.lit(0))["hash"].alias("text"), beginning("quote").alias("hash")), "cut_quotes")
+    if not cut.isEmpty():
+        begun = written.withColumn("text", F.get("levels", F.lit(0))["hash"]).join(cut.select("text", "depth").distinct(), "text").where(F.size("levels") >= F.col("depth"))
+        begun = stored(_first_writers(begun.select("message_id", "depth", beginning("levels").alias("hash")), "depth", "hash"), "begun_texts")
+        # 1 more than the levels missed, so that a whole text goes first.
+        partly = cut.join(begun, ["depth", "hash"]).where("origin < message_id").select("message_id", "place", F.col("missed") + 1, "origin")
+        found = found.union(partly)
+    return found.groupBy("message_id").agg(F.min(F.struct("place", "missed", "origin"))["origin"].alias("parent_id"))
+
+
+def _links(parsed: DataFrame) -> DataFrame:
+    own = F.get("levels", F.lit(0))["level"] == 0
+    written = parsed.where(own).select("message_id", "levels")
+    quoting = parsed.select("message_id", "levels", F.when(own, 2).otherwise(1).alias("place")).where("size(levels) >= place")
+    near = stored(_nearest_origins(quoting.select("message_id", "place", _from(F.col("levels"), F.col("place")).alias("quote")), written), "near_links")
+    further = quoting.where("size(levels) > place").join(near, "message_id", "left_anti")
+    if further.isEmpty():
+        return near
+    further = further.select("message_id", "levels", F.explode(F.sequence(F.col("place") + 1, F.size("levels"))).alias("place"))
+    return near.union(_nearest_origins(further.select("message_id", "place", _from(F.col("levels"), F.col("place")).alias("quote")), written))
 
 
 def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
@@ -57,17 +111,7 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: s
     The nearest quoted level that a message wrote counts; of several messages
     with the same text the first one does.
     """
-    lines = messages.select(F.col(id_col).alias("message_id"), parse_levels(F.col(text_col)).alias("lines")).where("message_id IS NOT NULL")
-    own = _at_level(F.col("lines"), F.lit(0))
-    written = lines.select("message_id", F.posexplode(F.array(_from_level(F.col("lines"), F.lit(0)), F.xxhash64(own))).alias("kind", "hash"), own.alias("own"))
-    written = stored(written.where("own != ''").groupBy("kind", "hash").agg(F.min("message_id").alias("origin")), "written_texts")
-
-    levels = F.array_distinct(F.transform("lines", lambda x: x["level"]))
-    quoted = lines.select("message_id", "lines", F.explode(F.filter(levels, lambda n: n > 0)).alias("level")).where(_at_level(F.col("lines"), F.col("level")) != "")
-    hashes = F.array(_from_level(F.col("lines"), F.col("level")), F.xxhash64(_at_level(F.col("lines"), F.col("level"))))
-    quoted = quoted.select("message_id", "level", F.posexplode(hashes).alias("kind", "hash"))
-    found = quoted.join(written, ["kind", "hash"]).where("origin < message_id")
-    return found.groupBy("message_id").agg(F.min(F.struct("level", "kind", "origin")).alias("link")).select("message_id", F.col("link.origin").alias("parent_id"))
+    return _links(_parsed(messages, id_col, text_col))
 
 
 def rebuild_conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
@@ -80,7 +124,8 @@ def rebuild_conversations(messages: DataFrame, id_col: str = "message_id", text_
     quotes nothing known starts a conversation; a NULL text becomes an empty
     one; rows without an id are left out; repeated ids share their links.
     """
-    links = stored(link_quotations(messages, id_col, text_col), "reply_links")
+    parsed = _parsed(messages, id_col, text_col)
+    links = stored(_links(parsed), "reply_links")
     reached = moving = links.select("message_id", F.col("parent_id").alias("root"), F.lit(1).alias("turn"))
     settled: list[DataFrame] = []
     while True:
@@ -93,9 +138,7 @@ def rebuild_conversations(messages: DataFrame, id_col: str = "message_id", text_
         reached = reduce(DataFrame.unionByName, settled, moving)
         if moving.isEmpty():
             break
-    own = F.array_join(F.transform(F.filter(parse_levels(F.col(text_col)), lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
-    texts = messages.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("message_id"), F.trim(own).alias("text"))
     placed = stored(reached.join(links, "message_id"), "replies")
-    return texts.join(placed, "message_id", "left").select(
+    return parsed.select("message_id", "text").join(placed, "message_id", "left").select(
         F.coalesce("root", "message_id").alias("conversation_id"), F.coalesce("turn", F.lit(0)).alias("turn"), "message_id", "parent_id", "text"
     )
