@@ -4,8 +4,8 @@ Three patterns are searched everywhere: an assignment to a password-like name
 (``assign``), an access key id (``access``) and a long hexadecimal run
 (``hex``).  Besides, source and configuration syntax is read as pairs of a name
 and a literal: ``name = "value"``, ``"name": "value"``, ``name: value``,
-``name := 'a' + 'b'``.  A value that is itself a name stands for the literal
-assigned to that name, over any number of steps.  Each literal is scored by the
+``name := 'a' + 'b'``.  A value that is itself a name stands for the literals
+assigned to that name anywhere in the text, over any number of steps.  Each literal is scored by the
 names it reaches and by what it looks like, and high scores are ``literal``
 spans.
 """
@@ -34,7 +34,7 @@ _OPERATOR = re.compile(r":=|=>|(?<![=!<>:])=(?!=)|:(?![:=/])")
 _NAME_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_.-$")
 _QUOTED = re.compile(r"""\s*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|`([^`\n]*)`)""")
 _JOINER = re.compile(r"[ \t]*\+")
-_BARE = re.compile(r"""[ \t]*([^\s"'`,;(){}\[\]<>]+)""")
+_BARE = re.compile(r"""[ \t]*((?:->|[^\s"'`,;(){}\[\]<>])+)""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 
 #: How much a word in a name says that the value is secret.
@@ -44,7 +44,12 @@ NAME_WEIGHTS = {
 }
 #: Name words that tell a description of a secret from the secret.
 HARMLESS_WORDS = frozenset({"length", "count", "name", "file", "path", "url", "type", "id", "field", "label", "hint", "policy", "max", "min", "expiry"})
-PLACEHOLDER = re.compile(r"\$|%\(|<|x{4,}|\*{3,}|\.{3}|(?:change|your|example|dummy|none|null|true|false)", re.IGNORECASE)
+#: A literal that as a whole stands for a value given elsewhere; a password may hold any of these signs.
+PLACEHOLDER = re.compile(
+    r"(?:\$\{[\w.]+\})+|\$[a-z_]\w*(?:(?:\.|->)\w+)*|%\(\w+\)s|<[^<>]+>|[x*._-]+"
+    r"|(?:change|your|example|dummy)(?:[_.-]?(?:me|it|this|here|my|api|access|auth|private|secret|key|token|password|passwd|value))*",
+    re.IGNORECASE,
+)
 
 LEAST_LENGTH = 8
 LEAST_SCORE = 5
@@ -108,7 +113,7 @@ def name_weight(name: str) -> int:
 
 def literal_score(name: str, value: str) -> int:
     """Score of a literal under one of its names; 0 if it can't be a secret."""
-    if len(value) < LEAST_LENGTH or PLACEHOLDER.search(value) or any(c.isspace() for c in value):
+    if len(value) < LEAST_LENGTH or PLACEHOLDER.fullmatch(value) or any(c.isspace() for c in value):
         return 0
     mixed = any(c.isdigit() for c in value) + any(c.isalpha() for c in value) + (not value.isalnum())
     return name_weight(name) and name_weight(name) + (mixed > 1) + (len(value) >= 20)
@@ -118,17 +123,24 @@ def literal_spans(text: str) -> set[Span]:
     """Spans of literals that reach a sensitive name."""
     if "=" not in text and ":" not in text:
         return set()
-    constants: dict[str, tuple[list[tuple[int, int]], str | None]] = {}
-    found: set[Span] = set()
+    constants: dict[str, list[tuple[list[tuple[int, int]], str | None]]] = {}
     for name, spans, bare in assignments(text):
-        origin, seen = (spans, bare), {name}
-        while origin[1] in constants and origin[1] not in seen:
-            seen.add(origin[1])
-            origin = constants[origin[1]]
-        constants[name] = origin
-        value = "".join(text[a:b] for a, b in origin[0])
-        if literal_score(name, value) >= LEAST_SCORE:
-            found.update(("literal", a, b) for a, b in origin[0])
+        constants.setdefault(name, []).append((spans, bare))
+    found: set[Span] = set()
+    followed: set[str] = set()
+    # The most sensitive name that reaches a constant gives it the highest score, so each is followed once.
+    for name in sorted(filter(name_weight, constants), key=name_weight, reverse=True):
+        reached = [name]
+        while reached:
+            constant = reached.pop()
+            if constant in followed:
+                continue
+            followed.add(constant)
+            for spans, bare in constants[constant]:
+                if bare in constants:
+                    reached.append(bare)
+                elif literal_score(name, "".join(text[a:b] for a, b in spans)) >= LEAST_SCORE:
+                    found.update(("literal", a, b) for a, b in spans)
     return found
 
 
