@@ -12,6 +12,9 @@ weight over the united weight; letters A-Z are folded to lower case.
    within it, at least one block differs in no more than an eighth as many bits.
 3. The similarity of each candidate is computed exactly.
 
+An item of fewer than five words is a single shingle, so a window of its size has
+similarity 1 or 0: runs of as many words are looked up by their hashes.
+
 The items are taken in blocks of bounded size, so a benchmark of any length
 can be checked; each block is one pass over the documents.
 """
@@ -25,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import SHINGLE_WORDS, hash_words, shingles, text_bytes
+from strata.llm.words import SHINGLE_WORDS, hash_words, run_hashes, shingles, text_bytes
 
 SIMILARITY = 0.75
 #: At the threshold about 11 of the 64 bits differ, with a deviation of 3.
@@ -58,7 +61,13 @@ class Items:
 
     def __init__(self, items: list[tuple[int, str]]):
         found = [(i, hash_words(text_bytes(text), fold_case=True)) for i, text in items]
-        found = [(i, h) for i, h in found if len(h)]
+        #: By number of words, the ids of the items of each single shingle.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, h in found:
+            if 0 < len(h) < SHINGLE_WORDS:
+                self.short.setdefault(len(h), {}).setdefault(int(shingles(h)[0]), []).append(i)
+        self.short_runs = {words: np.array(sorted(items), np.uint64) for words, items in self.short.items()}
+        found = [(i, h) for i, h in found if len(h) >= SHINGLE_WORDS]
         self.ids = [i for i, _ in found]
         self.words = np.array([len(h) for _, h in found], np.int64)
         self.sets = [shingles(h) for _, h in found]
@@ -83,9 +92,21 @@ class Items:
         close = np.bitwise_count(fingerprints[rows] ^ self.prints[items[columns]]) <= RADIUS
         return rows[close], items[columns[close]]
 
+    def _short_matches(self, hashes: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        for words, items in self.short.items():
+            if len(hashes) < words:
+                continue
+            runs, known = run_hashes(hashes, words) ^ np.uint64(words), self.short_runs[words]
+            hits = np.flatnonzero(known[np.searchsorted(known[:-1], runs)] == runs)
+            found, first = np.unique(runs[hits], return_index=True)
+            for run, start in zip(found.tolist(), hits[first].tolist()):
+                for item in items[run]:
+                    yield item, start, words, 1.0
+
     def matches(self, text: str | None) -> Iterator[tuple[int, int, int, float]]:
         """Item id, first word, words and similarity of the best window per item."""
         hashes = hash_words(text_bytes(text), fold_case=True)
+        yield from self._short_matches(hashes)
         own = shingles(hashes)
         hits = np.flatnonzero(self.seen[(own >> np.uint64(44)).astype(np.int64)])
         low, high = (np.searchsorted(self.shingles, own[hits], side) for side in ("left", "right"))
@@ -143,8 +164,9 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame, id_col: st
 
     Returns ``doc_id``, ``item_id``, ``first_word`` (from 0), ``n_words`` and
     ``similarity``; documents without a match have no row.  NULL, empty and
-    blank texts match nothing on either side.  A text of fewer than five words
-    is one shingle, and a document shorter than an item is one window.
+    blank texts match nothing on either side.  An item of fewer than five words
+    matches wherever its words stand in a row, and a document shorter than an
+    item is one window.
     Repeated items each match; other columns are not looked at.
     """
     documents = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
