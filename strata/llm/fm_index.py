@@ -5,8 +5,8 @@ one bit vector per bit of the symbols, packed into 64-bit words with a running
 count per word.  A backward step extends a whole batch of patterns by one word
 to the left; each pattern keeps the interval of suffixes that start with it.
 
-Suffixes are sorted by their first :data:`DEPTH` words, which is exact for
-patterns of up to that length.
+Suffixes are sorted by their first :data:`DEPTH` words, or as many as asked for,
+which is exact for patterns of up to that length.
 """
 
 from __future__ import annotations
@@ -33,14 +33,18 @@ class _Bits:
 
 
 class FMIndex:
-    """Index of ``symbols``, sequences of numbers from 1 each ended by a 0."""
+    """Index of ``symbols``, sequences of numbers from 1 each ended by a 0.
 
-    def __init__(self, symbols: np.ndarray):
+    ``depth`` is the length of the longest pattern, ``alphabet`` the largest
+    number that patterns may hold (by default the largest in ``symbols``)."""
+
+    def __init__(self, symbols: np.ndarray, depth: int = DEPTH, alphabet: int | None = None):
         n = len(symbols)
+        alphabet = alphabet or int(symbols.max())
         rank, self.ranks, width = symbols.astype(np.int64), {}, 1
-        while width < DEPTH:
+        while width < depth:
             nxt = np.zeros(n, np.int64)
-            nxt[: n - width] = rank[width:] + 1
+            nxt[: max(0, n - width)] = rank[width:] + 1
             keys = rank * (n + int(symbols.max()) + 2) + nxt
             order = np.argsort(keys, kind="stable")
             new = np.r_[True, keys[order][1:] != keys[order][:-1]]
@@ -48,13 +52,14 @@ class FMIndex:
             rank = np.empty(n, np.int64)
             rank[order] = starts
             width *= 2
-            self.ranks[width] = (rank, order)
+            if width <= DEPTH:
+                self.ranks[width] = (rank, order)
         self.suffixes = order
         column = symbols[order - 1]
         self.levels = []
-        counts = np.bincount(symbols, minlength=int(symbols.max()) + 1)
+        counts = np.bincount(symbols, minlength=alphabet + 1)
         places = np.arange(len(counts))
-        for bit in range(max(1, int(symbols.max()).bit_length()) - 1, -1, -1):
+        for bit in range(max(1, alphabet.bit_length()) - 1, -1, -1):
             ones = (column >> bit) & 1 == 1
             self.levels.append((bit, _Bits(ones)))
             column = np.concatenate([column[~ones], column[ones]])
@@ -82,3 +87,16 @@ class FMIndex:
             both = np.where((symbols >> bit) & 1 == 1, bits.zeros + ones, both - ones)
         both += self.shift[symbols]
         return both[: len(low)], both[len(low) :]
+
+    def preceding(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Every symbol that stands in front of some suffix of each interval: the
+        number of the interval, the symbol, and the interval after putting it in
+        front."""
+        owner, symbol = np.arange(len(low)), np.zeros(len(low), np.int64)
+        for bit, bits in self.levels:
+            low_ones, high_ones = bits.ones(low), bits.ones(high)
+            one, zero = high_ones > low_ones, high - high_ones > low - low_ones
+            low = np.concatenate([(low - low_ones)[zero], bits.zeros + low_ones[one]])
+            high = np.concatenate([(high - high_ones)[zero], bits.zeros + high_ones[one]])
+            owner, symbol = np.concatenate([owner[zero], owner[one]]), np.concatenate([symbol[zero], symbol[one] | 1 << bit])
+        return owner, symbol, low + self.shift[symbol], high + self.shift[symbol]
