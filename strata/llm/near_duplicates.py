@@ -17,12 +17,16 @@ shingles (letters A-Z folded to lower case) is at least 0.75.
    the posterior probability that it reaches the threshold falls below the
    chosen miss probability.  What survives is verified on the full sets.
 
-Links are never capped: a bucket of any size is covered by its tiles.
+In a tile the most similar pairs are verified first.  A link joins two groups,
+and pairs inside the joined group need no look any more, so a tile returns fewer
+links than it has documents.  Links are never capped: a bucket of any size is
+covered by its tiles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from math import comb
 
 import numpy as np
@@ -44,8 +48,8 @@ BANDS, BAND_VALUES = 32, 4
 VALUES = 4 * BANDS * BAND_VALUES
 #: Signature values compared before each look at the posterior.
 PART = 16
-#: Documents along one side of a tile of a bucket.
-TILE = 1024
+#: Documents along one side of a tile of a bucket, and shingles in their sets.
+TILE, TILE_SHINGLES = 1024, 1 << 21
 
 _random = np.random.default_rng(5)
 _FACTORS = (_random.integers(0, 1 << 32, VALUES, dtype=np.uint32) | np.uint32(1))[:, None]
@@ -89,6 +93,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+@cache
 def fewest_matches(percent: int = SIMILARITY_PERCENT, miss: float = MISS_PROBABILITY) -> np.ndarray:
     """For each number of compared values, the fewest matches that keep a pair.
 
@@ -136,38 +141,92 @@ def _keep_possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.select([0, 1]).take(pa.array(rows))
 
 
-def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Possible pairs between different groups, from rows sorted by tile."""
-    least = fewest_matches()
-    rest: pd.DataFrame | None = None
-
-    def pairs(tile: pd.DataFrame) -> pa.RecordBatch:
-        signatures = np.frombuffer(b"".join(tile["signature"]), np.uint8).reshape(-1, VALUES)
-        groups, docs, sides, sizes = (tile[c].to_numpy() for c in ("component", "doc_id", "side", "n_shingles"))
-        bands = np.stack(tile["bands"])
-        earlier = bands[:, : int(np.flatnonzero(bands[0] == tile["key"].iloc[0])[0])]
-        a, b = [], []
-        for i in np.flatnonzero(sides != 1):
-            others = np.flatnonzero((groups != groups[i]) & sizes_fit(sizes, sizes[i]) & ((sides == 1) | ((sides == 2) & (docs > docs[i]))))
-            others = others[~(earlier[others] == earlier[i]).any(axis=1)]
-            found = others[possible(np.broadcast_to(signatures[i], (len(others), VALUES)), signatures[others], least)]
-            a.append(np.full(len(found), docs[i]))
-            b.append(docs[found])
-        ends = [np.concatenate(x) if x else np.empty(0, np.int64) for x in (a, b)]
-        return pa.record_batch([pa.array(np.minimum(*ends), pa.int64()), pa.array(np.maximum(*ends), pa.int64())], ["a", "b"])
+def _per_tile(work: Callable[[pd.DataFrame], pa.RecordBatch]) -> Callable:
+    """``work`` on each tile of rows that are sorted by tile."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[pd.DataFrame] = []
+        for batch in batches:
+            rows = batch.to_pandas()
+            if not len(rows):
+                continue
+            tiles = rows[["key", "tile_a", "tile_b"]].to_numpy()
+            if parts and (tiles[0] != parts[-1][["key", "tile_a", "tile_b"]].to_numpy()[-1]).any():
+                yield work(pd.concat(parts, ignore_index=True))
+                parts = []
+            cuts = np.flatnonzero((tiles[1:] != tiles[:-1]).any(axis=1)) + 1
+            for start, end in zip(np.r_[0, cuts], cuts):
+                yield work(pd.concat([*parts, rows.iloc[start:end]], ignore_index=True))
+                parts = []
+            parts.append(rows.iloc[cuts[-1] if len(cuts) else 0 :])
+        if parts:
+            yield work(pd.concat(parts, ignore_index=True))
+
+    return run
+
+
+class _Tile:
+    """Documents of a tile, whose groups are joined as links are found."""
+
+    def __init__(self, rows: pd.DataFrame, least: np.ndarray):
+        self.signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(-1, VALUES)
+        self.groups, self.docs, self.sides, self.sizes = (rows[c].to_numpy(copy=True) for c in ("component", "doc_id", "side", "n_shingles"))
+        bands = np.stack(rows["bands"])
+        self.earlier = bands[:, : int(np.flatnonzero(bands[0] == rows["key"].iloc[0])[0])]
+        self.least = least
+
+    def partners(self, i: int) -> np.ndarray:
+        """Documents of other groups that may be linked with document ``i``."""
+        across = (self.sides == 1) | ((self.sides == 2) & (self.docs > self.docs[i]))
+        others = np.flatnonzero((self.groups != self.groups[i]) & sizes_fit(self.sizes, self.sizes[i]) & across)
+        others = others[~(self.earlier[others] == self.earlier[i]).any(axis=1)]
+        return others[possible(np.broadcast_to(self.signatures[i], (len(others), VALUES)), self.signatures[others], self.least)]
+
+
+def _with_partners(rows: pd.DataFrame) -> pa.RecordBatch:
+    """The documents of a tile that may be linked with one of another group."""
+    tile, wanted = _Tile(rows, fewest_matches()), np.zeros(len(rows), bool)
+    for i in np.flatnonzero(tile.sides != 1):
+        found = tile.partners(i)
+        wanted[found] = True
+        wanted[i] |= len(found) > 0
+    return pa.RecordBatch.from_pandas(rows[wanted], pa.schema(_TILE_FIELDS), preserve_index=False)
+
+
+def _links(rows: pd.DataFrame) -> pa.RecordBatch:
+    """Verified links that join all groups of a tile that belong together."""
+    tile, links = _Tile(rows, fewest_matches()), []
+    sets = [np.frombuffer(found, np.uint64) for found in rows["shingles"]]
+    for i in np.flatnonzero(tile.sides != 1):
+        found = tile.partners(i)
+        for k in found[np.argsort(-(tile.signatures[found] == tile.signatures[i]).sum(axis=1), kind="stable")]:
+            if tile.groups[k] == tile.groups[i]:
+                continue
+            shared = len(np.intersect1d(sets[i], sets[k], assume_unique=True))
+            if 100 * shared >= SIMILARITY_PERCENT * (len(sets[i]) + len(sets[k]) - shared):
+                links.append((tile.docs[i], tile.docs[k]))
+                tile.groups[tile.groups == tile.groups[k]] = tile.groups[i]
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return pa.record_batch([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+
+
+_TILE_COLUMNS = "key long, tile_a long, tile_b long, side int, doc_id long, component long, n_shingles long, signature binary, bands array<long>"
+_TILE_FIELDS = [
+    *((name, pa.int64()) for name in ("key", "tile_a", "tile_b")),
+    ("side", pa.int32()),
+    *((name, pa.int64()) for name in ("doc_id", "component", "n_shingles")),
+    ("signature", pa.binary()),
+    ("bands", pa.list_(pa.int64())),
+]
+
+
+def _by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition("key", "tile_a", "tile_b").sortWithinPartitions("key", "tile_a", "tile_b")
+
+
+def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = batch.to_pandas()
-        if not len(rows):
-            continue
-        rows = rows if rest is None else pd.concat([rest, rows], ignore_index=True)
-        keys = rows[["key", "tile_a", "tile_b"]].to_numpy()
-        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-        for start, end in zip(np.r_[0, cuts[:-1]], cuts) if len(cuts) else ():
-            yield pairs(rows.iloc[start:end])
-        rest = rows.iloc[cuts[-1] if len(cuts) else 0 :]
-    if rest is not None:
-        yield pairs(rest)
+        yield pa.record_batch([batch.column(0), pa.array([shingle_set(text.as_py()).tobytes() for text in batch.column(1)], pa.binary())], ["doc_id", "shingles"])
 
 
 def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -209,9 +268,10 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     )
     signatures = heads.select("doc_id", "n_shingles", "signature")
 
-    rows = heads.select("doc_id", F.explode("bands").alias("key"))
-    hubs = stored(rows.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("members")).where("members > 1"), "buckets")
-    members = stored(rows.join(hubs, "key"), "bucket_members")
+    rows = heads.select("doc_id", "n_shingles", F.explode("bands").alias("key"))
+    tiles = F.greatest(F.ceil(F.count("*") / TILE), F.ceil(F.sum("n_shingles") / TILE_SHINGLES)).alias("tiles")
+    hubs = stored(rows.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("members"), tiles).where("members > 1").drop("members"), "buckets")
+    members = stored(rows.drop("n_shingles").join(hubs, "key"), "bucket_members")
     pairs = members.where("hub != doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     size_fits = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * SIMILARITY_PERCENT
     pairs = (
@@ -225,13 +285,12 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     groups = stored(components(links, "a", "b"), "groups")
     labelled = members.join(groups, members["doc_id"] == groups["node"], "left").select(
-        "key", "doc_id", "members", F.coalesce("component", "doc_id").alias("component")
+        "key", "doc_id", "tiles", F.coalesce("component", "doc_id").alias("component")
     )
     labelled = stored(labelled, "labelled_members")
     mixed = stored(labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key"), "mixed_buckets")
-    tiles = F.ceil(F.col("members") / TILE)
-    own = F.pmod(F.xxhash64("doc_id"), tiles)
-    placed = labelled.join(mixed, "key").join(heads, "doc_id").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("tiles"))
+    placed = labelled.join(mixed, "key").join(heads, "doc_id").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
     placed = placed.select(
         "key",
         F.least("own", "other").alias("tile_a"),
@@ -243,9 +302,10 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         "signature",
         "bands",
     )
-    tiles = placed.repartition("key", "tile_a", "tile_b").sortWithinPartitions("key", "tile_a", "tile_b")
-    crossing = tiles.mapInArrow(_tile_pairs, "a long, b long")
-    more = _verified(stored(crossing, "crossing_pairs"), documents)
+    loose = stored(_by_tile(placed).mapInArrow(_per_tile(_with_partners), _TILE_COLUMNS), "loose_documents")
+    wanted = stored(loose.select("doc_id").distinct(), "compared")
+    sets = stored(documents.join(wanted, "doc_id", "left_semi").mapInArrow(_packed_sets, "doc_id long, shingles binary"), "sets")
+    more = stored(_by_tile(loose.join(sets, "doc_id")).mapInArrow(_per_tile(_links), "a long, b long"), "links")
 
     stars = groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
     final = stored(components(stars.unionByName(more).unionByName(copies), "a", "b"), "groups")
