@@ -34,7 +34,7 @@ _OPERATOR = re.compile(r":=|=>|(?<![=!<>:])=(?!=)|:(?![:=/])")
 _NAME_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_.-$")
 _QUOTED = re.compile(r"""\s*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|`([^`\n]*)`)""")
 _JOINER = re.compile(r"[ \t]*\+")
-_BARE = re.compile(r"""[ \t]*((?:->|[^\s"'`,;(){}\[\]<>])+)""")
+_BARE = re.compile(r"""[ \t]*((?:->|[^\s"'`,;(){}\[\]<>&|])+)""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 
 #: How much a word in a name says that the value is secret.
@@ -53,6 +53,8 @@ PLACEHOLDER = re.compile(
 
 LEAST_LENGTH = 8
 LEAST_SCORE = 5
+#: What the value adds to the weight of its name at most.
+_MOST_FOR_VALUE = 2
 
 Span = tuple[str, int, int]
 
@@ -83,9 +85,13 @@ def _name_before(text: str, at: int) -> str:
     return text[start:end]
 
 
-def assignments(text: str) -> Iterator[tuple[str, list[tuple[int, int]], str | None]]:
-    """Each assignment as its name, the spans of its literals, and the bare word
-    that is its value, which may name another constant."""
+def assignments(text: str) -> Iterator[tuple[str, list[tuple[int, int]], bool]]:
+    """Each assignment as its name, the spans of its literals, and whether its
+    value is a bare word, which may name another constant.
+
+    A bare word may hold further operators; its end is looked for only once.
+    """
+    bare_end = 0
     for operator in _OPERATOR.finditer(text):
         name = _name_before(text, operator.start())
         if not name or name[0].isdigit():
@@ -98,9 +104,12 @@ def assignments(text: str) -> Iterator[tuple[str, list[tuple[int, int]], str | N
                 break
             at = joiner.end()
         if spans:
-            yield name, spans, None
+            yield name, spans, False
+        elif operator.end() < bare_end:
+            yield name, [(operator.end(), bare_end)], True
         elif bare := _BARE.match(text, operator.end()):
-            yield name, [bare.span(1)], bare[1]
+            bare_end = bare.end()
+            yield name, [bare.span(1)], True
 
 
 def name_weight(name: str) -> int:
@@ -112,8 +121,12 @@ def name_weight(name: str) -> int:
 
 
 def literal_score(name: str, value: str) -> int:
-    """Score of a literal under one of its names; 0 if it can't be a secret."""
-    if len(value) < LEAST_LENGTH or PLACEHOLDER.fullmatch(value) or any(c.isspace() for c in value):
+    """Score of a literal under one of its names; 0 if it can't be a secret.
+
+    A passphrase has spaces, but a text that speaks of passwords is none."""
+    if len(value) < LEAST_LENGTH or PLACEHOLDER.fullmatch(value):
+        return 0
+    if any(c.isspace() for c in value) and not NAME_WEIGHTS.keys().isdisjoint(w.lower() for w in _WORD.findall(value)):
         return 0
     mixed = any(c.isdigit() for c in value) + any(c.isalpha() for c in value) + (not value.isalnum())
     return name_weight(name) and name_weight(name) + (mixed > 1) + (len(value) >= 20)
@@ -123,13 +136,15 @@ def literal_spans(text: str) -> set[Span]:
     """Spans of literals that reach a sensitive name."""
     if "=" not in text and ":" not in text:
         return set()
-    constants: dict[str, list[tuple[list[tuple[int, int]], str | None]]] = {}
+    constants: dict[str, list[tuple[list[tuple[int, int]], bool]]] = {}
     for name, spans, bare in assignments(text):
         constants.setdefault(name, []).append((spans, bare))
     found: set[Span] = set()
+    covered: dict[int, int] = {}
     followed: set[str] = set()
     # The most sensitive name that reaches a constant gives it the highest score, so each is followed once.
-    for name in sorted(filter(name_weight, constants), key=name_weight, reverse=True):
+    sensitive = [name for name in constants if name_weight(name) + _MOST_FOR_VALUE >= LEAST_SCORE]
+    for name in sorted(sensitive, key=name_weight, reverse=True):
         reached = [name]
         while reached:
             constant = reached.pop()
@@ -137,10 +152,15 @@ def literal_spans(text: str) -> set[Span]:
                 continue
             followed.add(constant)
             for spans, bare in constants[constant]:
-                if bare in constants:
-                    reached.append(bare)
-                elif literal_score(name, "".join(text[a:b] for a, b in spans)) >= LEAST_SCORE:
+                start, end = spans[0]
+                if bare and covered.get(end, len(text)) <= start:
+                    continue
+                value = "".join(text[a:b] for a, b in spans)
+                if bare and value in constants:
+                    reached.append(value)
+                elif literal_score(name, value) >= LEAST_SCORE:
                     found.update(("literal", a, b) for a, b in spans)
+                    covered[end] = start
     return found
 
 
