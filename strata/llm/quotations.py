@@ -9,23 +9,24 @@ conversation and the place of every message in it; the quotes are dropped.
 A reply that quotes all levels of its parent is linked by all of them, so equal
 short answers are told apart by what they answer.  A reply whose quotation was
 cut off is linked by all the levels that it still holds; where that fails too,
-the text of one level decides.  Hashes are reduced to the first message that has
-them before the join, so a text that very many messages share links each reply
-once.
+the text of one level decides.  Of several messages with the same text the latest
+one before the reply counts.  Ids are cut into ranges for that, and each range
+takes over the last message of the ranges before it, so a text that very many
+messages share is spread over tasks and links each reply once.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.scratch import stored
 
 _QUOTED = r"^[ \t]*>[> \t]*"
-#: The line that mail programs put above a quotation.
-_INTRODUCTION = r"^(?:On .{4,200} wrote|.{4,200} (?:schrieb|écrit|escribió)) ?:[ \t]*$"
+#: The line that mail programs put above a quotation, directly or before a blank line.
+_INTRODUCTION = r"^(?:On .{4,} wrote|.{4,} (?:schrieb|écrit|escribió)) ?:[ \t]*$"
 
 
 def _level(line: Column) -> Column:
@@ -36,16 +37,23 @@ def _normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
-def parse_levels(text: Column) -> Column:
-    """The lines of a text as (level, line), without marks and introductions."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), lambda line: ~line.rlike(_INTRODUCTION))
-    return F.transform(lines, lambda line: F.struct(_level(line).alias("level"), F.regexp_replace(line, _QUOTED, "").alias("line")))
+def parse_levels(lines: str) -> Column:
+    """The lines in an array column as (level, line), without marks and without
+    the introductions of quotations."""
+
+    def written(line: Column, at: Column) -> Column:
+        after, further = (F.coalesce(F.get(lines, at + k), F.lit("")) for k in (1, 2))
+        quotes = after.rlike(_QUOTED) | (~after.rlike(r"\S") & further.rlike(_QUOTED))
+        return ~(line.rlike(_INTRODUCTION) & quotes)
+
+    return F.transform(F.filter(lines, written), lambda line: F.struct(_level(line).alias("level"), F.regexp_replace(line, _QUOTED, "").alias("line")))
 
 
 def _parsed(messages: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``message_id``, the ``text`` written in each message, and ``levels``: the
     (level, hash) of every level that has text, the lowest first."""
-    lines = messages.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("message_id"), parse_levels(F.col(text_col)).alias("lines"))
+    raw = F.split(F.coalesce(F.col(text_col), F.lit("")), r"\r?\n")
+    lines = messages.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("message_id"), raw.alias("raw")).select("message_id", parse_levels("raw").alias("lines"))
     own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
     placed = F.transform(F.filter("lines", lambda x: x["line"].rlike(r"\S")), lambda x, at: F.struct(x["level"], at.alias("at"), x["line"]))
     ordered = lines.select("message_id", F.trim(own).alias("text"), F.sort_array(placed).alias("lines"))
@@ -67,16 +75,29 @@ def _from(levels: Column, place: Column) -> Column:
     return F.transform(rest, lambda x: F.struct((x["level"] - F.get(levels, place - 1)["level"]).alias("level"), x["hash"].alias("hash")))
 
 
-def _first_writers(texts: DataFrame, *keys: str) -> DataFrame:
-    return texts.groupBy(*keys).agg(F.min("message_id").alias("origin"))
+def _latest_writers(asked: DataFrame, texts: DataFrame, *keys: str) -> DataFrame:
+    """The rows of ``asked`` with ``origin``, the latest earlier message of
+    ``texts`` with the same keys, where there is one."""
+    ranges = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    low, high = texts.agg(F.min("message_id"), F.max("message_id")).first()
+    part = F.width_bucket(F.col("message_id").cast("double"), F.lit(float(low or 0)), F.lit(float(high or 0) + 1), F.lit(ranges))
+    rows = asked.withColumn("writer", F.lit(None).cast("long")).unionByName(texts.select("message_id", *keys, F.col("message_id").alias("writer")), allowMissingColumns=True)
+    rows = stored(rows.withColumn("part", part), "writers_and_quotes")
+    ends = rows.groupBy(*keys, "part").agg(F.max("writer").alias("last"))
+    before = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = stored(ends.select(*keys, "part", F.max("last").over(before).alias("carried")), "carried_writers")
+    # A message that both asks and writes asks first, so it never finds itself.
+    so_far = Window.partitionBy(*keys, "part").orderBy("message_id", F.col("writer").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    found = rows.withColumn("near", F.max("writer").over(so_far)).where("writer IS NULL").join(carried, [*keys, "part"])
+    return found.withColumn("origin", F.coalesce("near", "carried")).where("origin IS NOT NULL").select(*asked.columns, "origin")
 
 
 def _nearest_origins(quotes: DataFrame, written: DataFrame) -> DataFrame:
     """``message_id`` and ``parent_id`` for the rows (message_id, place, quote)
     of which a text is known, by the smallest place of each message."""
     quotes = stored(quotes.withColumn("hash", F.xxhash64("quote")), "quotes")
-    whole = stored(_first_writers(written.select("message_id", F.xxhash64("levels").alias("hash")), "hash"), "written_texts")
-    found = stored(quotes.join(whole, "hash").where("origin < message_id").select("message_id", "place", F.lit(0).alias("missed"), "origin"), "whole_quotes")
+    whole = _latest_writers(quotes.select("message_id", "place", "hash"), written.select("message_id", F.xxhash64("levels").alias("hash")), "hash")
+    found = stored(whole.select("message_id", "place", F.lit(0).alias("missed"), "origin"), "whole_quotes")
 
     # The beginning of a text is hashed only at the depths at which a quotation of it ends.
     depths = F.array_distinct(F.array(F.size("quote"), F.lit(1)))
@@ -85,9 +106,9 @@ def _nearest_origins(quotes: DataFrame, written: DataFrame) -> DataFrame:
     cut = stored(cut.select("message_id", "place", "depth", (F.size("quote") - F.col("depth")).alias("missed"), F.get("quote", F.lit(0))["hash"].alias("text"), beginning("quote").alias("hash")), "cut_quotes")
     if not cut.isEmpty():
         begun = written.withColumn("text", F.get("levels", F.lit(0))["hash"]).join(cut.select("text", "depth").distinct(), "text").where(F.size("levels") >= F.col("depth"))
-        begun = stored(_first_writers(begun.select("message_id", "depth", beginning("levels").alias("hash")), "depth", "hash"), "begun_texts")
+        begun = begun.select("message_id", "depth", beginning("levels").alias("hash"))
         # 1 more than the levels missed, so that a whole text goes first.
-        partly = cut.join(begun, ["depth", "hash"]).where("origin < message_id").select("message_id", "place", F.col("missed") + 1, "origin")
+        partly = _latest_writers(cut.drop("text"), begun, "depth", "hash").select("message_id", "place", F.col("missed") + 1, "origin")
         found = found.union(partly)
     return found.groupBy("message_id").agg(F.min(F.struct("place", "missed", "origin"))["origin"].alias("parent_id"))
 
@@ -107,9 +128,9 @@ def _links(parsed: DataFrame) -> DataFrame:
 def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """``message_id`` and ``parent_id`` of every message that quotes an earlier one.
 
-    Ids must grow with time: a message is linked only to one with a smaller id.
-    The nearest quoted level that a message wrote counts; of several messages
-    with the same text the first one does.
+    Ids are numbers that grow with time: a message is linked only to one with a
+    smaller id.  The nearest quoted level that a message wrote counts; of several
+    messages with the same text the latest one does.
     """
     return _links(_parsed(messages, id_col, text_col))
 
