@@ -34,6 +34,7 @@ from strata.functions.lineage import batch_of
 from strata.functions.states import DEFAULT_STATE
 from strata.operators import sales, silver
 from strata.operators.headers import audit_headers
+from strata.plans.audits import late_files
 from strata.plans.model import SalesModel
 from strata.plans.sql_fragments import BATCH_SQL, with_sales, with_silver
 from strata.plans.tables import (
@@ -45,7 +46,7 @@ from strata.plans.tables import (
     values_frame,
     write_partitions,
 )
-from strata.scratch import new_work_dir
+from strata.scratch import new_work_dir, stored
 from strata.sources.feeds import FEED_ORDER, FEEDS, read_feed, read_table, with_lineage
 from strata.sources.landing import csv_feed_reader, list_landed_files, with_header_lines
 
@@ -64,6 +65,9 @@ FACT_SCHEMA = T.StructType(
 )
 
 
+# Keys of erased customers and of their orders.
+ERASED_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType()), T.StructField("order_id", T.LongType())])
+
 # Feeds that other feeds reference (customers for orders, orders for lines).
 PARENT_FEEDS = tuple(sorted({FEEDS[n].parent.feed for n in FEED_ORDER if FEEDS[n].parent is not None}))
 
@@ -90,6 +94,15 @@ def _isin(column: str, values: list[str]):
     return F.col(column).isin(values) if values else F.lit(False)
 
 
+def without_erased(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Feed rows without those of erased customers and their orders."""
+    erased = read_parquet_or_none(warehouse.spark, f"{warehouse.path}/_erasures/*/keys", ERASED_SCHEMA)
+    for key in ("customer_id", "order_id"):
+        if erased is not None and key in rows.columns:
+            rows = rows.join(erased.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti").select(*rows.columns)
+    return rows
+
+
 class Warehouse:
     """Bronze, silver, quarantine and gold tables plus their ledger."""
 
@@ -157,6 +170,14 @@ class Warehouse:
         if rows:
             self.ledger.append(reduce(DataFrame.unionByName, rows), layer, run_id)
 
+    def replace_batches(self, layer: str, name: str, batches: Sequence[str], rows: DataFrame) -> None:
+        """Put ``rows`` in place of everything that these batches of a table hold."""
+        folders = ["batch_id", "state_partition"] if layer == "gold" else ["batch_id"]
+        held = self.read_layer(layer, name).where(_isin("batch_id", list(batches))).select(*folders)
+        left = held.distinct().join(rows.select(*folders).distinct(), folders, "left_anti").select("batch_id").distinct()
+        self._clear(layer, name, sorted(r["batch_id"] for r in left.collect()))
+        write_partitions(rows, self.table_path(layer, name), folders)
+
     def _written_counts(self, layer: str, name: str, batches: list[str]) -> DataFrame:
         return (
             self.read_layer(layer, name)
@@ -165,6 +186,14 @@ class Warehouse:
             .agg(F.count(F.lit(1)).alias("row_count"))
         )
 
+    def recount(self, layer: str, concerned: DataFrame) -> None:
+        """Correct the ledger's row counts of these (table_name, batch_id) pairs."""
+        for name, batches in self._batches(concerned).items():
+            counts = self._written_counts(layer, name, batches)
+            if layer == "silver" and name == "raw_order_items":
+                counts = counts.join(self._written_counts("quarantine", name, batches).withColumnRenamed("row_count", "quarantined"), "batch_id", "full")
+            self.ledger.correct(self._ledger_rows(counts, name, batches), layer)
+
     # -- raw -> bronze --------------------------------------------------------
     def load_bronze(self, feeds: FeedSource, landed_files: DataFrame) -> DataFrame:
         """Load every landed (table, batch) not yet in the bronze ledger.
@@ -196,7 +225,7 @@ class Warehouse:
                 source = feeds[name]
             else:
                 continue
-            rows = with_lineage(source).where(_isin("batch_id", batches))
+            rows = without_erased(self, with_lineage(source).where(_isin("batch_id", batches)))
             self._clear("bronze", name, sorted({*batches} & {*reopened.get(name, [])}))
             write_partitions(rows.select(*bronze_schema(name).names, "batch_id"), self.table_path("bronze", name), ["batch_id"])
             if name in PARENT_FEEDS:
@@ -284,9 +313,22 @@ class Warehouse:
     def _parents(self) -> dict[str, DataFrame]:
         return {name: self.key_table(name).drop("added") for name in PARENT_FEEDS}
 
+    def waiting_keys(self, name: str) -> DataFrame:
+        """Parent keys that rows of each batch of a feed still wait for: those
+        that bronze had never loaded when the batch was cleaned."""
+        schema = T.StructType([T.StructField("parent_id", T.LongType())])
+        return read_partitioned(self.spark, f"{self.path}/_waiting/{name}", schema, ["batch_id"])
+
+    def _note_waiting(self, name: str, rows: DataFrame, parents: DataFrame) -> None:
+        """Store the waiting list of the batches in ``rows``."""
+        parent = FEEDS[name].parent
+        wanted = rows.select(F.col(parent.column).alias("parent_id"), "batch_id").where("parent_id IS NOT NULL").distinct()
+        known = parents.select(F.col(FEEDS[parent.feed].key).alias("parent_id"))
+        write_partitions(wanted.join(known, "parent_id", "left_anti"), f"{self.path}/_waiting/{name}", ["batch_id"])
+
     def outdated_silver(self) -> dict[str, list[str]]:
         """Finished batches that dropped rows for lack of a parent that a later
-        run has brought, per feed."""
+        run has brought, per feed.  Only waiting lists and keys are read."""
         cleaned = self.ledger.read("silver").where("row_count IS NOT NULL").select("table_name", "batch_id", "run_id")
         outdated: dict[str, list[str]] = {}
         for name in FEED_ORDER:
@@ -297,9 +339,8 @@ class Warehouse:
             oldest = finished.agg(F.min("run_id")).first()[0]
             if oldest is None:
                 continue
-            late = self.key_table(parent.feed).where(F.col("added") > oldest).withColumnRenamed(FEEDS[parent.feed].key, "__parent")
-            rows = self.read_layer("bronze", name).select("batch_id", F.col(parent.column).alias("__parent"))
-            found = rows.join(late, "__parent").groupBy("batch_id").agg(F.max("added").alias("added")).join(finished, "batch_id")
+            arrived = self.key_table(parent.feed).where(F.col("added") > oldest).withColumnRenamed(FEEDS[parent.feed].key, "parent_id")
+            found = self.waiting_keys(name).join(arrived, "parent_id").groupBy("batch_id").agg(F.max("added").alias("added")).join(finished, "batch_id")
             if batches := [r["batch_id"] for r in found.where("added > run_id").select("batch_id").collect()]:
                 outdated[name] = sorted(batches)
         return outdated
@@ -342,6 +383,8 @@ class Warehouse:
             if name not in frames:
                 continue
             batches = pending[name]
+            if FEEDS[name].parent:
+                self._note_waiting(name, bronze[name].where(_isin("batch_id", batches)), (parents or bronze)[FEEDS[name].parent.feed])
             clean, rejected = frames[name]
             cols = [*bronze_schema(name).names, "batch_id"]
             if replace:
@@ -512,7 +555,7 @@ def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 # -- jobs over a folder of feed tables -------------------------------------------
 
 
-def _feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def feed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_feed(spark, root, name) for name in FEED_ORDER}
 
 
@@ -522,15 +565,15 @@ def raw_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     second time to show that nothing is pending any more."""
     wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
     landed = read_table(spark, root, "landed_files")
-    wh.load_bronze(_feeds(spark, root), landed)
-    return wh.load_bronze(_feeds(spark, root), landed)
+    wh.load_bronze(feed_tables(spark, root), landed)
+    return wh.load_bronze(feed_tables(spark, root), landed)
 
 
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Clean the feed tables (standing for bronze) into a fresh silver layer
     and quarantine; return the silver ledger."""
     wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
-    bronze = {name: with_lineage(df) for name, df in _feeds(spark, root).items()}
+    bronze = {name: with_lineage(df) for name, df in feed_tables(spark, root).items()}
     wh.load_silver(bronze)
     return wh.load_silver(bronze)
 
@@ -554,8 +597,20 @@ def raw_to_gold(spark: SparkSession, root: str) -> DataFrame:
     run finds nothing new.  Returns fact_sales as stored."""
     wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
     landed = read_table(spark, root, "landed_files")
-    wh.run(_feeds(spark, root), landed)
-    return wh.run(_feeds(spark, root), landed)
+    wh.run(feed_tables(spark, root), landed)
+    return wh.run(feed_tables(spark, root), landed)
+
+
+def reload_late_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Load everything but the files that landed after bronze had finished their
+    batch, then reload these batches, and return the fact rows that changed."""
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    feeds, landed = feed_tables(spark, root), read_table(spark, root, "landed_files")
+    late = stored(late_files(spark, root).select("table_name", "batch_id", F.col("file_path").alias("source_file")), "late_files")
+    in_time = {name: df.join(late.select("source_file").distinct(), "source_file", "left_anti").select(*df.columns) for name, df in feeds.items()}
+    before = stored(wh.run(in_time, landed), "facts_before")
+    wh.reload(late)
+    return fact_changes(before, wh.run(feeds, landed))
 
 
 REPLAY_BATCH = "20250310"
@@ -567,7 +622,7 @@ def replay_batch(spark: SparkSession, root: str, batch_id: str = REPLAY_BATCH) -
     other batches stay as they are.  Returns the batch's fact rows after the
     replay."""
     wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
-    bronze = {name: with_lineage(df) for name, df in _feeds(spark, root).items()}
+    bronze = {name: with_lineage(df) for name, df in feed_tables(spark, root).items()}
     wh.load_silver(bronze)
     wh.load_gold()
     return wh.replay(batch_id, bronze)

@@ -93,10 +93,19 @@ def write_partitions(df: DataFrame, path: str, partitions: Sequence[str], file_f
     )
 
 
+#: Characters that Spark writes as ``%XX`` in the names of partition folders.
+_ESCAPED = frozenset('"#%\'*/:=?\\{[]^\x7f') | {chr(c) for c in range(1, 32)}
+
+
+def partition_folder(column: str, value: str) -> str:
+    """The folder that Spark gives the rows with this partition value."""
+    return f"{column}=" + "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in value)
+
+
 def replace_batch(df: DataFrame, path: str, batch_id: str, sub_partitions: Sequence[str] = ()) -> None:
-    """Replace the whole ``batch_id=<batch>`` folder of a table with ``df``
-    (rows of that batch only), removing sub-partitions the new rows lack."""
-    target = f"{path.rstrip('/')}/batch_id={batch_id}"
+    """Replace the whole folder of a batch in a table with ``df`` (rows of that
+    batch only), removing sub-partitions the new rows lack."""
+    target = f"{path.rstrip('/')}/{partition_folder('batch_id', batch_id)}"
     rows = df.where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if sub_partitions:
@@ -152,6 +161,13 @@ class Ledger:
         )
         out.coalesce(1).write.mode("append").partitionBy("layer").parquet(self.path)
 
+    def correct(self, counts: DataFrame, layer: str) -> None:
+        """New row counts of finished batches.  They keep their place in the order
+        of runs, so that no later layer takes them for newly loaded ones."""
+        known = self.read(layer).drop("row_count", "quarantined")
+        rows = known.join(counts, ["table_name", "batch_id"]).withColumn("run_id", F.concat("run_id", F.lit("+")))
+        rows.select(*LEDGER_SCHEMA.names).coalesce(1).write.mode("append").partitionBy("layer").parquet(self.path)
+
 
 class KeyedTable:
     """The latest version of each key, maintained by appending.
