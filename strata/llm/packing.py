@@ -34,6 +34,9 @@ CAPACITY = 4096
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 
+#: Signs at the end of a word that are tokens of their own; an apostrophe may not be.
+_SIGNS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
+
 #: Words whose ids a worker remembers before it forgets them all.
 _REMEMBERED = 1 << 20
 
@@ -42,21 +45,35 @@ class _WordIds(dict):
     """Ids of a word between white space, as little-endian 32-bit numbers.
 
     The tokenizer never joins text across white space and splits letters from
-    punctuation, so words, and words without a last comma or full stop, can be
-    tokenized alone.
+    punctuation, so words, and words without the signs at their end, can be
+    tokenized alone.  If it folds case, so do words before they are looked up.
+    Small letters a-z go straight to its model if it does nothing to them before.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.stops = {stop: self.encode(stop) for stop in (b".", b",")}
+        self.model, self.plain = self.tokenizer.model, False
+        self.folds_case = self.encode(b"AZ") == self.encode(b"az")
+        letters = bytes(range(97, 123))
+        self.plain = self.encode(letters) == self.encode_letters(letters)
+
+    def encode_letters(self, word: bytes) -> bytes:
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(word.decode())])
 
     def encode(self, word: bytes) -> bytes:
+        if self.plain and word.isalpha() and word.islower():
+            return self.encode_letters(word)
         ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        stop = self.stops.get(word[-1:])
-        value = self[word[:-1]] + stop if stop and word[-2:-1].isalnum() else self.encode(word)
+        bare = word.rstrip(_SIGNS)
+        if self.folds_case and word != word.lower():
+            value = self[word.lower()]
+        elif bare != word and bare.decode("utf-8", "replace")[-1:].isalnum():
+            value = self[bare] + self[word[len(bare) :]]
+        else:
+            value = self.encode(word)
         self[word] = value
         return value
 
