@@ -84,23 +84,24 @@ def _flipped(value: Column, bit: Column) -> Column:
 
 
 def _variants(fingerprints: DataFrame) -> DataFrame:
-    """The segment variants of each fingerprint: ``wildcard`` is the place of the
-    deleted bit, ``rest`` the other 31 bits of its segment."""
+    """The segment variants of each fingerprint: the place of the deleted bit in
+    front of the segment without it, as one number."""
     bit = F.explode(F.sequence(F.lit(0), F.lit(BITS - 1)))
     value, place = F.col("fingerprint"), F.col("wildcard")
     low = value.bitwiseAND(F.lit(0xFFFFFFFF))
     segment = F.when(place < 32, low).otherwise(F.shiftrightunsigned(value, 32))
     mask = F.bitwise_not(F.call_function("shiftleft", F.lit(1).cast("long"), place % 32))
-    return fingerprints.select("fingerprint", bit.alias("wildcard")).select("fingerprint", "wildcard", segment.bitwiseAND(mask).alias("rest"))
+    variant = F.call_function("shiftleft", place.cast("long"), F.lit(32)).bitwiseOR(segment.bitwiseAND(mask))
+    return fingerprints.select("fingerprint", bit.alias("wildcard")).select("fingerprint", variant.alias("variant"))
 
 
 def close_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """Links (a, b) that connect all distinct ``fingerprint`` values at most two
     bits apart, directly or over others that are."""
     variants = _variants(fingerprints)
-    shared = variants.groupBy("wildcard", "rest").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-    shared = stored(shared.where("low != high").select("wildcard", "rest"), "shared_variants")
-    candidates = stored(variants.join(shared, ["wildcard", "rest"], "left_semi").select("fingerprint").distinct(), "candidates")
+    shared = stored(variants.groupBy("variant").count().where("count > 1").select("variant"), "shared_variants")
+    # Nothing bounds the number of shared variants, so they are never broadcast.
+    candidates = stored(variants.join(shared.hint("merge"), "variant", "left_semi").select("fingerprint").distinct(), "candidates")
 
     near = F.concat(F.array("fingerprint"), F.transform(F.sequence(F.lit(0), F.lit(BITS - 1)), lambda bit: _flipped(F.col("fingerprint"), bit)))
     met = candidates.select("fingerprint", F.explode(near).alias("middle")).groupBy("middle").agg(F.collect_list("fingerprint").alias("all"))
