@@ -9,10 +9,11 @@ steps alternate until nothing changes:
   smallest of them.
 
 What remains is one star per component around its smallest node.  The number
-of rounds grows with the logarithm of the longest chain, and no step gathers
-the neighbours of a node: minima are combined before the shuffle, and the
-table of minima is stored before it is joined back, so adaptive execution can
-split the partition of a node that holds a large share of the links.
+of rounds grows with the logarithm of the longest chain, and links that are
+stars already need none.  No step gathers the neighbours of a node: minima are
+combined before the shuffle and shuffled anew for the join, so adaptive
+execution can split the partition of a node that holds a large share of the
+links.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.quality import splittable
 from strata.scratch import stored
 
 
@@ -27,7 +29,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     both = links.select(F.col("low").alias("node"), F.col("high").alias("other")).unionByName(
         links.select(F.col("high").alias("node"), F.col("low").alias("other"))
     )
-    hubs = stored(both.groupBy("node").agg(F.min("other").alias("other")).select("node", F.least("node", "other").alias("hub")), "hubs")
+    hubs = splittable(both.groupBy("node").agg(F.min("other").alias("other")).select("node", F.least("node", "other").alias("hub")))
     return stored(links.join(hubs, links["low"] == hubs["node"]).select("high", F.col("hub").alias("low")).distinct(), "links")
 
 
@@ -37,18 +39,23 @@ def _small_star(links: DataFrame) -> DataFrame:
     return stored(lower.unionByName(hubs.select("high", F.col("hub").alias("low"))).distinct(), "links")
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node is linked with one smaller node at most, and none that
+    has such a link is itself the smaller end of another."""
+    ends = links.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("low").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    roles = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return roles.agg(F.max(F.when(F.col("up") > 0, F.col("up") + F.col("down")))).first()[0] in (None, 1)
+
+
 def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) of every node in
     a link between different nodes.  Links with a NULL end, repeated links and
     links of a node with itself add nothing; without links there are no rows."""
     ends = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"), F.col(a).alias("a"), F.col(b).alias("b"))
     current = stored(ends.where("a IS NOT NULL AND b IS NOT NULL AND a != b").select("high", "low").distinct(), "links")
-    before = None
-    while True:
-        now = current.agg(F.count("*"), F.expr("bit_xor(xxhash64(high, low))"), F.expr("bit_xor(xxhash64(low, high, 1))")).first()
-        if now == before:
-            break
-        before = now
+    while not _only_stars(current):
         current = _small_star(_large_star(current))
     members = current.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return members.unionByName(current.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime
 import math
+import random
 from collections import defaultdict
 from decimal import Decimal
 
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from strata.functions import batch_of, file_time_of, format_date_key, parse_file_time, parse_order_date, state_partition
-from strata.operators.graph import connected_components
+from strata.operators.graph import components, connected_components
 from strata.operators.history import change_history, latest_versions, merge_latest
 from strata.operators.quality import keep_latest, keep_with_parent, split_by_rule, subtract_rows
 from strata.plans import analytics, history
@@ -167,6 +168,23 @@ def _union_find(pairs, nodes):
     return {n: (min(g), len(g)) for g in groups.values() for n in g}
 
 
+def test_components_equal_a_search_by_hand(spark):
+    rng = random.Random(3)
+    pairs = [(rng.randrange(400), rng.randrange(400)) for _ in range(250)]
+    chain = [(1000 + (k * 37) % 64, 1000 + ((k + 1) * 37) % 64) for k in range(63)]
+    links = [*pairs, *pairs[:20], *chain, *((5000, 5001 + k) for k in range(50)), (None, 3), (7, 7)]
+    smallest = {n: n for link in links if None not in link for n in link if link[0] != link[1]}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            if None not in (a, b) and a != b and smallest[a] != smallest[b]:
+                smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+                changed = True
+    found = [tuple(r) for r in components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()]
+    assert dict(found) == smallest and len(found) == len(smallest)
+
+
 def test_connected_components_follow_chains(spark):
     # ids 1-2 share e1, 2-3 share e2, 3-4 share e3: one chain; 5 alone; 6-7 share e4
     edges = [(1, "e1"), (2, "e1"), (2, "e2"), (3, "e2"), (3, "e3"), (4, "e3"), (5, None), (6, "e4"), (7, "e4")]
