@@ -1,5 +1,5 @@
 """Reviews across batches: true sales, catalogue changes, repeat purchases,
-lost revenue and suspicious quantities.
+lost revenue, suspicious quantities and overstated figures.
 
 Each public function takes ``(spark, root)`` and returns a ``DataFrame``;
 ``*_SQL`` constants state the same result in plain SQL for the tests.
@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from strata.functions.dates import format_date_key, parse_order_date
 from strata.functions.money import line_total
+from strata.functions.states import DEFAULT_STATE
 from strata.operators.history import latest_versions
 from strata.operators.quality import dedup_by_key, drop_null_keys, keep_latest, keep_with_parent, negative_quantity, parent_keys, splittable
 from strata.operators.sales import CANCELLED, customer_columns, exclude_cancelled
@@ -205,3 +206,55 @@ QUANTITY_OUTLIERS_SQL = with_silver(
     "(SELECT *, CAST(median(quantity) OVER (PARTITION BY product_id) AS DOUBLE) AS usual_quantity FROM silver_order_items "
     f"WHERE quantity > 0 AND product_id IS NOT NULL) t WHERE quantity > {OUTLIER_FACTOR} * usual_quantity"
 )
+
+
+def _rows_so_far(wanted: DataFrame, feed: DataFrame, key: str, name: str) -> DataFrame:
+    """For each (key, batch_id) of ``wanted``, how many rows of ``feed`` have the
+    key in this batch or an earlier one."""
+    sent = feed.where(F.col(key).isNotNull()).select(key, "batch_id", F.lit(1).alias("sent"), F.lit(0).alias("asks"))
+    rows = sent.unionByName(wanted.select(key, "batch_id", F.lit(0).alias("sent"), F.lit(1).alias("asks")))
+    by_batch = rows.groupBy(key, "batch_id").agg(F.sum("sent").alias("sent"), F.max("asks").alias("asks"))
+    so_far = F.sum("sent").over(Window.partitionBy(key).orderBy("batch_id"))
+    return by_batch.withColumn(name, so_far).where("asks = 1").select(key, "batch_id", name)
+
+
+def overstated_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose published revenue was a multiple of the true one, or missing.
+
+    Figures published before parents were checked by semi joins counted an order
+    once for every time its customer had been sent, and a line once for every time
+    its order had been sent, unless the batch had quarantined lines, since the set
+    difference that removed these collapsed repeated rows too.  Orders of customers
+    with the state ``Unknown`` were never written.  ``factor`` is the published
+    total divided by the true one.
+    """
+    m = open_model(spark, root)
+    facts = m.fact_sales.select("batch_id", "order_id", "customer_id", "customer_state", "order_total", "order_count")
+    customers = _rows_so_far(facts, m.bronze("raw_customers"), "customer_id", "customer_rows")
+    orders = _rows_so_far(facts, m.bronze("raw_orders"), "order_id", "order_rows")
+    collapsed = m.quarantined_items.select("batch_id").distinct().withColumn("collapsed", F.lit(True))
+    factor = (
+        F.when(F.col("customer_state") == DEFAULT_STATE, 0)
+        .when(F.col("collapsed"), F.col("customer_rows"))
+        .otherwise(F.col("customer_rows") * F.col("order_rows"))
+    )
+    facts = facts.join(splittable(customers), ["customer_id", "batch_id"]).join(orders, ["order_id", "batch_id"]).join(splittable(collapsed), "batch_id", "left")
+    return facts.withColumn("factor", factor.cast("bigint")).where("factor != 1").select(
+        "batch_id",
+        "order_id",
+        "factor",
+        "order_total",
+        F.when(F.col("factor") != 0, F.col("order_total") * F.col("factor")).cast(MONEY).alias("reported_total"),
+        "order_count",
+        (F.col("order_count") * F.col("factor")).alias("reported_count"),
+    )
+
+
+OVERSTATED_REVENUE_SQL = with_sales(
+    "SELECT batch_id, order_id, factor, order_total, CASE WHEN factor <> 0 THEN order_total * factor END AS reported_total, "
+    "order_count, order_count * factor AS reported_count FROM (SELECT f.*, CAST(CASE WHEN f.customer_state = 'Unknown' THEN 0 ELSE "
+    "(SELECT count(*) FROM bronze_customers c WHERE c.customer_id = f.customer_id AND c.batch_id <= f.batch_id) * "
+    "CASE WHEN f.batch_id IN (SELECT batch_id FROM quarantined_items) THEN 1 ELSE "
+    "(SELECT count(*) FROM bronze_orders o WHERE o.order_id = f.order_id AND o.batch_id <= f.batch_id) END END AS BIGINT) AS factor "
+    "FROM fact_sales f) t WHERE factor <> 1"
+)
