@@ -601,14 +601,23 @@ def raw_to_gold(spark: SparkSession, root: str) -> DataFrame:
     return wh.run(feed_tables(spark, root), landed)
 
 
-def reload_late_batches(spark: SparkSession, root: str) -> DataFrame:
+def load_in_time(wh: Warehouse, root: str) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
     """Load everything but the files that landed after bronze had finished their
-    batch, then reload these batches, and return the fact rows that changed."""
-    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    batch.  Returns all feeds, all landed files and the late ones."""
+    spark = wh.spark
     feeds, landed = feed_tables(spark, root), read_table(spark, root, "landed_files")
     late = stored(late_files(spark, root).select("table_name", "batch_id", F.col("file_path").alias("source_file")), "late_files")
     in_time = {name: df.join(late.select("source_file").distinct(), "source_file", "left_anti").select(*df.columns) for name, df in feeds.items()}
-    before = stored(wh.run(in_time, landed), "facts_before")
+    wh.run(in_time, landed)
+    return feeds, landed, late
+
+
+def reload_late_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Load all files that came in time, then reload the batches of those that came
+    late, and return the fact rows that changed."""
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    feeds, landed, late = load_in_time(wh, root)
+    before = stored(wh.read_layer("gold", "fact_sales"), "facts_before")
     wh.reload(late)
     return fact_changes(before, wh.run(feeds, landed))
 
