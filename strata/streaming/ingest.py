@@ -28,6 +28,7 @@ def feed_stream(
     file_format: str = "csv",
     files_per_trigger: int = 1,
     source_file_column: bool = False,
+    arrival_column: bool = False,
 ) -> DataFrame:
     """A streaming DataFrame of a feed's landed files with bronze lineage.
 
@@ -35,6 +36,10 @@ def feed_stream(
     path, or - with ``source_file_column`` - a ``source_file=<path>``
     partition folder above it (for landings that are laid out that way).
     Files are taken oldest first, ``files_per_trigger`` per micro-batch.
+    ``arrival_column`` adds ``arrived_at``, the time at which the file landed.
+
+    Headers must name the declared columns in their order; for landing areas
+    where they drift, see :mod:`strata.streaming.landing`.
     """
     fields = list(spec.schema.fields)
     if source_file_column:
@@ -54,7 +59,8 @@ def feed_stream(
     rows = reader.format(file_format).load(source_dir)
     if not source_file_column:
         rows = rows.withColumn("source_file", F.col("_metadata.file_path"))
-    return with_lineage(rows.select(*spec.names, "source_file"))
+    arrival = [F.col("_metadata.file_modification_time").alias("arrived_at")] if arrival_column else []
+    return with_lineage(rows.select(*spec.names, "source_file", *arrival))
 
 
 def ingest_available(stream: DataFrame, sink_dir: str, checkpoint_dir: str, partitions: tuple[str, ...] = ("batch_id",)) -> None:
