@@ -39,6 +39,7 @@ from strata.plans.model import SalesModel
 from strata.plans.sql_fragments import BATCH_SQL, with_sales, with_silver
 from strata.plans.tables import (
     Ledger,
+    Swaps,
     empty_frame,
     read_parquet_or_none,
     read_partitioned,
@@ -86,7 +87,7 @@ def bronze_schema(name: str) -> T.StructType:
 FeedSource = Mapping[str, DataFrame] | Callable[[str, list[str]], DataFrame]
 
 
-def _run_id() -> str:
+def new_run_id() -> str:
     return f"{time.time_ns():020d}"
 
 
@@ -110,6 +111,7 @@ class Warehouse:
         self.spark = spark
         self.path = path.rstrip("/")
         self.ledger = Ledger(spark, self.path)
+        self.swaps = Swaps(spark, self.path)
         self.default_state = default_state
 
     # -- locations ----------------------------------------------------------
@@ -207,7 +209,7 @@ class Warehouse:
         it has their ``header_line``, missing and unexpected columns of each
         loaded file are reported in ``bronze/_header_audit``.
         """
-        run_id = _run_id()
+        run_id = new_run_id()
         landed = landed_files.select("table_name", "batch_id").distinct()
         pending = self._pending("bronze", landed)
         reopened = self._batches(self.ledger.read("bronze").where("row_count IS NULL"))
@@ -238,8 +240,9 @@ class Warehouse:
         """Open these (table_name, batch_id) pairs in bronze again, because files
         landed after they were loaded.  The next :meth:`run` takes them from
         landing anew and renews every later layer that depends on them."""
+        self.swaps.finish()
         opened = pairs.select("table_name", "batch_id").distinct()
-        self._commit("bronze", [opened.withColumn("row_count", F.lit(None).cast("bigint"))], _run_id())
+        self._commit("bronze", [opened.withColumn("row_count", F.lit(None).cast("bigint"))], new_run_id())
 
     def reloaded_batches(self) -> dict[str, list[str]]:
         """Batches that bronze loaded again after silver had cleaned them, per feed."""
@@ -353,7 +356,7 @@ class Warehouse:
         come from the bronze ledger, so finding work never scans the data;
         given frames, their batches are taken from the rows.
         """
-        run_id = _run_id()
+        run_id = new_run_id()
         stored = bronze is None
         if stored:
             bronze = self._bronze_tables()
@@ -439,7 +442,7 @@ class Warehouse:
         ledger, or cleaned again since; a batch that is not ready stays pending.  Without
         ``silver_tables`` the stored silver layer is used and readiness comes
         from the silver ledger."""
-        run_id = _run_id()
+        run_id = new_run_id()
         if silver_tables is None:
             s = self._silver_tables()
             ready = self.ready_from_ledger()
@@ -474,8 +477,9 @@ class Warehouse:
 
     # -- all stages, replay ----------------------------------------------------
     def run(self, feeds: FeedSource, landed_files: DataFrame) -> DataFrame:
-        """Finish any replay that stopped halfway, then bronze, silver and
-        gold over everything landed."""
+        """Finish any compaction or replay that stopped halfway, then bronze,
+        silver and gold over everything landed."""
+        self.swaps.finish()
         for batch_id in self.reopened_batches():
             self.replay(batch_id)
         self.load_bronze(feeds, landed_files)
@@ -488,7 +492,7 @@ class Warehouse:
         the next :meth:`run` replays the batch again."""
         opened = values_frame(self.spark, "batch_id", [batch_id])
         marks = [opened.select(F.lit(t).alias("table_name"), "batch_id", F.lit(None).cast("bigint").alias("row_count")) for t in tables]
-        self._commit("silver", marks, _run_id())
+        self._commit("silver", marks, new_run_id())
 
     def reopened_batches(self) -> list[str]:
         """Batches with a silver ledger row that is still open."""
@@ -506,6 +510,7 @@ class Warehouse:
         their folders completely; other batches are untouched.  Feeds that
         bronze doesn't have for the batch stay pending, and so does gold if the
         batch isn't ready."""
+        self.swaps.finish()
         stored = bronze is None
         if stored:
             bronze = self._bronze_tables()
@@ -517,12 +522,12 @@ class Warehouse:
         tables = [name for name in FEED_ORDER if name in loaded]
         self.reopen(batch_id, tables)
         pending = {name: [batch_id] for name in tables}
-        self._write_silver(bronze, pending, _run_id(), replace=True, parents=self._parents() if stored else None)
+        self._write_silver(bronze, pending, new_run_id(), replace=True, parents=self._parents() if stored else None)
         s = self._silver_tables()
         replace_batch(self._fact(s, [batch_id]), self.table_path("gold", "fact_sales"), batch_id, ["state_partition"])
         if not self.ready_from_ledger().where(F.col("batch_id") == batch_id).isEmpty():
             counts = self._written_counts("gold", "fact_sales", [batch_id])
-            self._commit("gold", [self._ledger_rows(counts, "fact_sales", [batch_id])], _run_id())
+            self._commit("gold", [self._ledger_rows(counts, "fact_sales", [batch_id])], new_run_id())
         return self.read_layer("gold", "fact_sales").where(F.col("batch_id") == batch_id)
 
 

@@ -9,6 +9,7 @@ Layout of a warehouse folder::
     <warehouse>/gold/fact_sales/batch_id=<b>/state_partition=<s>/...
     <warehouse>/_ledger/layer=<layer>/...
     <warehouse>/_keys/<parent feed>/...      distinct parent keys ever loaded
+    <warehouse>/_swaps/...                   merged partitions, before they are put in place
 
 Writes replace whole partitions: a dynamic overwrite touches only the
 partitions present in the new data, and :func:`replace_batch` clears one
@@ -169,6 +170,47 @@ class Ledger:
         rows.select(*LEDGER_SCHEMA.names).coalesce(1).write.mode("append").partitionBy("layer").parquet(self.path)
 
 
+class Swaps:
+    """New contents for partitions of several tables, put in place together.
+
+    The rows are first written beside the tables and noted as ready in one write;
+    only then do they replace the old partitions.  After a stop, :meth:`finish`
+    does the replacing again.  Paths are relative to the warehouse folder."""
+
+    LOG_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("run_id", "table_path", "partitions", "state")])
+
+    def __init__(self, spark: SparkSession, warehouse: str):
+        self.spark = spark
+        self.warehouse = warehouse.rstrip("/")
+
+    def _note(self, run_id: str, tables: dict[str, str], state: str) -> None:
+        entries = [F.struct(*[F.lit(v).alias(c) for c, v in zip(self.LOG_SCHEMA.names, (run_id, path, parts, state))]) for path, parts in tables.items()]
+        self.spark.range(1).select(F.inline(F.array(*entries))).write.mode("append").parquet(f"{self.warehouse}/_swaps/log")
+
+    def prepare(self, run_id: str, contents: dict[str, tuple[DataFrame, Sequence[str]]]) -> None:
+        """Write new rows per table path, with their partition columns and the
+        ``piece`` (file) of its partition that each row goes to."""
+        for path, (rows, _) in contents.items():
+            rows.write.mode("overwrite").parquet(f"{self.warehouse}/_swaps/{run_id}/{path}")
+        if contents:
+            self._note(run_id, {path: ",".join(parts) for path, (_, parts) in contents.items()}, "ready")
+
+    def finish(self) -> None:
+        """Put everything in place that is ready and not in place yet."""
+        log = read_parquet_or_none(self.spark, f"{self.warehouse}/_swaps/log", self.LOG_SCHEMA)
+        if log is None:
+            return
+        waiting: dict[str, dict[str, str]] = {}
+        for r in log.join(log.where("state = 'done'").select("run_id").distinct(), "run_id", "left_anti").collect():
+            waiting.setdefault(r["run_id"], {})[r["table_path"]] = r["partitions"]
+        for run_id, tables in sorted(waiting.items()):
+            for path, partitions in tables.items():
+                folders = partitions.split(",")
+                rows = self.spark.read.parquet(f"{self.warehouse}/_swaps/{run_id}/{path}").repartition(*folders, "piece").drop("piece")
+                rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(f"{self.warehouse}/{path}")
+            self._note(run_id, tables, "done")
+
+
 class KeyedTable:
     """The latest version of each key, maintained by appending.
 
