@@ -50,6 +50,17 @@ def test_ingest_takes_each_file_once_across_restarts(spark, tmp_path):
     }
 
 
+def test_many_small_files_share_a_micro_batch(spark, tmp_path):
+    landing, sink, ckpt = tmp_path / "landing", tmp_path / "bronze", tmp_path / "ckpt"
+    spec = FEEDS["raw_order_items"]
+    for n in range(60):
+        put(landing, f"2025030{n % 2 + 1}/items_{n}.csv", ITEMS_HEADER + f"{n},10,100,2,1.50\n")
+    ingest_available(feed_stream(spark, str(landing), spec, bytes_per_trigger=1 << 20), str(sink), str(ckpt))
+    assert sorted(r["order_item_id"] for r in read_sink(spark, str(sink), spec).collect()) == list(range(60))
+    assert [p.name for p in (ckpt / "commits").iterdir() if p.name.isdigit()] == ["0"]
+    assert len(list(sink.glob("batch_id=*/*.parquet"))) == 2
+
+
 def test_streaming_upsert_keeps_latest_version(spark, tmp_path):
     landing, ckpt = tmp_path / "landing", str(tmp_path / "ckpt")
     spec = FEEDS["raw_orders"]
