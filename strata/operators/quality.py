@@ -44,6 +44,16 @@ def keep_latest(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
     return ranked.where(F.col(_RANK) == 1).drop(_RANK)
 
 
+def in_small_parts(df: DataFrame) -> DataFrame:
+    """Rows with their ``source_file``, dealt out by it in parts of even size.
+
+    Partial grouping sorts or hashes all rows that a task reads, and stored files may
+    give it many millions.  After this a task has a bounded part, whatever the
+    layout; rows of one file stay together, so they compress well on the way.  It moves
+    all rows once more, so loads that are bound by that leave it out."""
+    return df.hint("rebalance", "source_file")
+
+
 def dedup_by_key(df: DataFrame, spec: Feed, by_batch: bool = True) -> DataFrame:
     """Latest version of each key of a bronze-shaped feed.
 

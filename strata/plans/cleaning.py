@@ -44,7 +44,7 @@ DROP_NULL_KEYS_SQL = "SELECT * FROM raw_orders WHERE order_id IS NOT NULL"
 
 def dedup_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Latest version of each order line per batch; the NULL id is a group."""
-    return quality.dedup_by_key(open_model(spark, root).bronze("raw_order_items"), ORDER_ITEMS)
+    return quality.dedup_by_key(quality.in_small_parts(open_model(spark, root).bronze("raw_order_items")), ORDER_ITEMS)
 
 
 DEDUP_BY_KEY_SQL = (

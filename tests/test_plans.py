@@ -48,6 +48,12 @@ def test_dedup_limits_rows_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def test_dedup_sorts_small_parts_of_what_it_reads(spark, data_dir):
+    """A large stored file must not be sorted whole by the task that reads it."""
+    text = plan_text(cleaning.dedup_by_key(spark, str(data_dir / "sf0.001")))
+    assert "REBALANCE_PARTITIONS_BY_COL" in text
+
+
 SKEW_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
