@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.states import DEFAULT_STATE
 from strata.operators import sales, silver
+from strata.operators.quality import in_small_parts
 from strata.sources.feeds import read_bronze_feed, read_table
 
 
@@ -42,24 +43,24 @@ class SalesModel:
     # silver -------------------------------------------------------------
     @property
     def silver_customers(self) -> DataFrame:
-        return self._memo("silver_customers", lambda: silver.silver_customers(self.bronze("raw_customers")))
+        return self._memo("silver_customers", lambda: silver.silver_customers(in_small_parts(self.bronze("raw_customers"))))
 
     @property
     def silver_products(self) -> DataFrame:
-        return self._memo("silver_products", lambda: silver.silver_products(self.bronze("raw_products")))
+        return self._memo("silver_products", lambda: silver.silver_products(in_small_parts(self.bronze("raw_products"))))
 
     @property
     def silver_orders(self) -> DataFrame:
         return self._memo(
             "silver_orders",
-            lambda: silver.silver_orders(self.bronze("raw_orders"), self.bronze("raw_customers")),
+            lambda: silver.silver_orders(in_small_parts(self.bronze("raw_orders")), self.bronze("raw_customers")),
         )
 
     @property
     def checked_items(self) -> DataFrame:
         return self._memo(
             "checked_items",
-            lambda: silver.checked_items(self.bronze("raw_order_items"), self.bronze("raw_orders")),
+            lambda: silver.checked_items(in_small_parts(self.bronze("raw_order_items")), self.bronze("raw_orders")),
         )
 
     @property
