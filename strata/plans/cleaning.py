@@ -66,7 +66,7 @@ QUARANTINE_SPLIT_SQL = "SELECT *, coalesce(quantity < 0, false) AS rejected FROM
 
 def subtract_rows(spark: SparkSession, root: str) -> DataFrame:
     """Distinct order lines that equal no rejected (negative-quantity) line."""
-    items = read_feed(spark, root, "raw_order_items")
+    items = quality.in_small_parts(read_feed(spark, root, "raw_order_items"))
     return quality.subtract_rows(items, items.where(F.col("quantity") < 0))
 
 

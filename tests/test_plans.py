@@ -54,6 +54,12 @@ def test_dedup_sorts_small_parts_of_what_it_reads(spark, data_dir):
     assert "REBALANCE_PARTITIONS_BY_COL" in text
 
 
+@pytest.mark.parametrize("job", [cleaning.subtract_rows, cleaning.silver_order_items, cleaning.quarantined_items])
+def test_whole_rows_are_compared_in_small_parts(spark, data_dir, job):
+    lines = job(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert any("hashpartitioning(source_file" in line and "REBALANCE_PARTITIONS_BY_COL" in line for line in lines)
+
+
 SKEW_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
