@@ -17,7 +17,7 @@ from strata.functions.dates import format_date_key, parse_order_date
 from strata.functions.money import line_total
 from strata.functions.states import DEFAULT_STATE
 from strata.operators.history import latest_versions
-from strata.operators.quality import dedup_by_key, drop_null_keys, keep_latest, keep_with_parent, negative_quantity, parent_keys, splittable
+from strata.operators.quality import dedup_by_key, drop_null_keys, in_small_parts, keep_latest, keep_with_parent, negative_quantity, parent_keys, splittable
 from strata.operators.sales import CANCELLED, customer_columns, exclude_cancelled
 from strata.operators.silver import clean_feed
 from strata.plans.sql_fragments import BATCH_SQL, order_date_sql, with_sales, with_silver
@@ -52,9 +52,9 @@ def sales_across_batches(spark: SparkSession, root: str) -> DataFrame:
     every order meets the latest version of each of its lines.
     """
     m = open_model(spark, root)
-    orders = latest_versions(m.bronze("raw_orders"), "order_id", ["batch_id", *ORDERS.version_order])
+    orders = latest_versions(in_small_parts(m.bronze("raw_orders")), "order_id", ["batch_id", *ORDERS.version_order])
     orders = keep_with_parent(exclude_cancelled(orders), "customer_id", m.bronze("raw_customers"), "customer_id")
-    lines = dedup_by_key(drop_null_keys(m.bronze("raw_order_items"), "order_item_id"), ORDER_ITEMS, by_batch=False)
+    lines = dedup_by_key(drop_null_keys(in_small_parts(m.bronze("raw_order_items")), "order_item_id"), ORDER_ITEMS, by_batch=False)
     lines = keep_with_parent(lines.where(~negative_quantity()), "product_id", m.bronze("raw_products"), "product_id")
     totals = lines.groupBy("order_id").agg(F.sum(line_total()).cast(MONEY).alias("order_total"), F.count(F.lit(1)).alias("order_count"))
     customers = splittable(_customers_as_of(orders, m.silver_customers))
