@@ -16,6 +16,7 @@ checked lines.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.operators.quality import (
     dedup_by_key,
@@ -23,6 +24,7 @@ from strata.operators.quality import (
     keep_with_parent,
     negative_quantity,
     split_by_rule,
+    splittable,
 )
 from strata.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 
@@ -32,6 +34,26 @@ def clean_feed(bronze: DataFrame, spec: Feed) -> DataFrame:
     return dedup_by_key(drop_null_keys(bronze, spec.key), spec)
 
 
+#: A list of at most this many missing parents is sent to every task.
+SENT_KEYS = 1 << 21
+
+
+def clean_batches(bronze: DataFrame, spec: Feed, missing: DataFrame | None = None) -> DataFrame:
+    """Steps 1 to 3 on whole batches that are to be stored.
+
+    ``missing`` lists (as ``parent_id``) the parents these rows name that were never
+    sent.  It is marked on the rows before the latest are kept, so that the rows move
+    only once, into ranges of batch and key, and can be written just as they lie."""
+    rows = drop_null_keys(bronze, spec.key)
+    if missing is None:
+        return dedup_by_key(rows.repartitionByRange("batch_id", spec.key), spec)
+    column = spec.parent.column
+    orphans = missing.select(F.col("parent_id").alias(column), F.lit(True).alias("orphan")).distinct()
+    marked = rows.join(F.broadcast(orphans) if missing.count() <= SENT_KEYS else splittable(orphans), column, "left")
+    latest = dedup_by_key(marked.repartitionByRange("batch_id", spec.key), spec)
+    return latest.where(F.col(column).isNotNull() & F.col("orphan").isNull()).select(*bronze.columns)
+
+
 def silver_customers(bronze_customers: DataFrame) -> DataFrame:
     return clean_feed(bronze_customers, CUSTOMERS)
 

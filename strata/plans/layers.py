@@ -251,31 +251,15 @@ class Warehouse:
         return self._batches(loaded.join(cleaned, ["table_name", "batch_id"]).where("run_id > cleaned"))
 
     # -- bronze -> silver -----------------------------------------------------
-    def _silver_frames(
-        self,
-        bronze: Mapping[str, DataFrame],
-        batches: Mapping[str, list[str]],
-        parents: Mapping[str, DataFrame] | None = None,
-    ):
-        """Silver rows of the given batches.  Parent checks see every batch
-        of the parent feed: ``parents`` (the key tables) or else all of
-        ``bronze``."""
-        parents = parents or bronze
-        out = {}
-        for name in FEED_ORDER:
-            if not batches.get(name):
-                continue
-            rows = bronze[name].where(_isin("batch_id", batches[name]))
-            if name == "raw_customers":
-                out[name] = (silver.silver_customers(rows), None)
-            elif name == "raw_products":
-                out[name] = (silver.silver_products(rows), None)
-            elif name == "raw_orders":
-                out[name] = (silver.silver_orders(rows, parents["raw_customers"], increment=True), None)
-            else:
-                checked = silver.checked_items(rows, parents["raw_orders"], increment=True).checkpoint()
-                out[name] = silver.split_items(checked)
-        return out
+    def _silver_rows(self, name: str, rows: DataFrame, parents: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+        """Silver and quarantined rows of whole batches of a feed, laid out by batch.
+        Parent checks see every batch of the parent feed."""
+        if parents is None:
+            return silver.clean_batches(rows, FEEDS[name]), None
+        checked = silver.clean_batches(rows, FEEDS[name], self._note_waiting(name, rows, parents))
+        if name != "raw_order_items":
+            return checked, None
+        return silver.split_items(stored(checked, "checked_items"))
 
     def _bronze_tables(self) -> dict[str, DataFrame]:
         return {name: self.read_layer("bronze", name) for name in FEED_ORDER}
@@ -322,12 +306,14 @@ class Warehouse:
         schema = T.StructType([T.StructField("parent_id", T.LongType())])
         return read_partitioned(self.spark, f"{self.path}/_waiting/{name}", schema, ["batch_id"])
 
-    def _note_waiting(self, name: str, rows: DataFrame, parents: DataFrame) -> None:
-        """Store the waiting list of the batches in ``rows``."""
+    def _note_waiting(self, name: str, rows: DataFrame, parents: DataFrame) -> DataFrame:
+        """Store the waiting list of the batches in ``rows``, and return it."""
         parent = FEEDS[name].parent
         wanted = rows.select(F.col(parent.column).alias("parent_id"), "batch_id").where("parent_id IS NOT NULL").distinct()
         known = parents.select(F.col(FEEDS[parent.feed].key).alias("parent_id"))
-        write_partitions(wanted.join(known, "parent_id", "left_anti"), f"{self.path}/_waiting/{name}", ["batch_id"])
+        waiting = stored(wanted.join(known, "parent_id", "left_anti"), "waiting_keys")
+        write_partitions(waiting, f"{self.path}/_waiting/{name}", ["batch_id"])
+        return waiting
 
     def outdated_silver(self) -> dict[str, list[str]]:
         """Finished batches that dropped rows for lack of a parent that a later
@@ -380,21 +366,21 @@ class Warehouse:
         return self.ledger.read("silver").select("table_name", "batch_id", "row_count", "quarantined")
 
     def _write_silver(self, bronze, pending, run_id: str, replace: bool, parents=None) -> None:
-        frames = self._silver_frames(bronze, pending, parents)
+        """Clean and write these batches.  Parents are looked up in ``parents`` (the
+        key tables) or else in all of ``bronze``."""
         done = []
         for name in FEED_ORDER:
-            if name not in frames:
+            batches, parent = pending.get(name), FEEDS[name].parent
+            if not batches:
                 continue
-            batches = pending[name]
-            if FEEDS[name].parent:
-                self._note_waiting(name, bronze[name].where(_isin("batch_id", batches)), (parents or bronze)[FEEDS[name].parent.feed])
-            clean, rejected = frames[name]
+            rows = bronze[name].where(_isin("batch_id", batches))
+            clean, rejected = self._silver_rows(name, rows, (parents or bronze)[parent.feed] if parent else None)
             cols = [*bronze_schema(name).names, "batch_id"]
             if replace:
                 for b in batches:
                     replace_batch(clean.select(*cols), self.table_path("silver", name), b)
             else:
-                write_partitions(clean.select(*cols), self.table_path("silver", name), ["batch_id"])
+                write_partitions(clean.select(*cols), self.table_path("silver", name), ["batch_id"], laid_out=True)
             counts = self._written_counts("silver", name, batches)
             if rejected is not None:
                 qpath = self.table_path("quarantine", name)
@@ -403,7 +389,7 @@ class Warehouse:
                     for b in batches:
                         replace_batch(rejected.select(*cols), qpath, b)
                 else:
-                    write_partitions(rejected.select(*cols), qpath, ["batch_id"])
+                    write_partitions(rejected.select(*cols), qpath, ["batch_id"], laid_out=True)
                 q = self._written_counts("quarantine", name, batches).withColumnRenamed("row_count", "quarantined")
                 counts = counts.join(q, "batch_id", "full")
             done.append(self._ledger_rows(counts, name, batches))

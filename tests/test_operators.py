@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from strata.functions import batch_of, file_time_of, format_date_key, parse_file_time, parse_order_date, state_partition
+from strata.operators import silver
 from strata.operators.graph import components, connected_components
 from strata.operators.history import change_history, latest_versions, merge_latest
 from strata.operators.quality import keep_latest, keep_with_parent, split_by_rule, subtract_rows
@@ -22,6 +23,7 @@ from strata.plans import analytics, history
 from strata.plans.model import SalesModel
 from strata.plans.tables import KeyedTable
 from strata.scratch import new_work_dir
+from strata.sources.feeds import ORDER_ITEMS
 
 SLOW = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -293,3 +295,20 @@ def test_a_long_chain_settles_in_few_rounds(spark, monkeypatch):
     got = connected_components(df, df, "id", "attr").collect()
     assert {(r["group_id"], r["group_size"]) for r in got} == {(1, 1000)} and len(got) == 1000
     assert len(rounds) <= 24
+
+
+@pytest.mark.parametrize("sent_keys", [silver.SENT_KEYS, -1])
+def test_stored_batches_are_cleaned_like_any_others(spark, monkeypatch, sent_keys):
+    """Repeated and NULL keys, a latest version without an order, and one whose order was never sent."""
+    monkeypatch.setattr(silver, "SENT_KEYS", sent_keys)
+    lines = [(1, 10, "a"), (1, 99, "b"), (2, 99, "a"), (2, 10, "b"), (3, None, "b"), (3, 10, "a"), (None, 10, "a"), (4, 11, "a"), (4, 11, "a")]
+    bronze = spark.createDataFrame(
+        [(i, o, 5, 1, None, f"landing/raw_order_items/{b}/f.csv", b, t) for i, o, t in lines for b in ("20250301", "20250302")],
+        "order_item_id long, order_id long, product_id long, quantity int, unit_price decimal(12,2), source_file string, batch_id string, timestamp string",
+    )
+    orders = spark.createDataFrame([(10,), (11,), (11,)], "order_id long")
+    missing = spark.createDataFrame([(99, "20250301"), (99, "20250302")], "parent_id long, batch_id string")
+    got = silver.clean_batches(bronze, ORDER_ITEMS, missing)
+    assert got.columns == bronze.columns
+    assert sorted(got.collect()) == sorted(silver.checked_items(bronze, orders).collect())
+    assert got.count() == 4

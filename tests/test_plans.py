@@ -11,9 +11,11 @@ from test_oracle import CASES
 
 from pyspark.sql import functions as F
 
+from strata.operators import silver
 from strata.operators.quality import keep_with_parent
 from strata.operators.sales import join_products, order_line_totals
 from strata.plans import analytics, cleaning
+from strata.sources.feeds import ORDER_ITEMS, read_bronze_feed
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -60,6 +62,17 @@ def test_whole_rows_are_compared_in_small_parts(spark, data_dir, job):
     assert any("hashpartitioning(source_file" in line and "REBALANCE_PARTITIONS_BY_COL" in line for line in lines)
 
 
+def test_batches_to_be_stored_move_once(spark, data_dir):
+    """Cleaned lines are written where the deduplication leaves them."""
+    bronze = read_bronze_feed(spark, str(data_dir / "sf0.001"), "raw_order_items")
+    missing = spark.range(5).withColumnRenamed("id", "parent_id")
+    plan = silver.clean_batches(bronze, ORDER_ITEMS, missing)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange " in line and "source_file" not in line and "BroadcastExchange" not in line]
+    assert len([line for line in moved if "rangepartitioning(batch_id" in line]) == 1
+    assert all("rangepartitioning(batch_id" in line or "hashpartitioning(order_id" in line for line in moved)
+    assert "SortMergeJoin" not in plan
+
+
 SKEW_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
