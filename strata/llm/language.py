@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ UNDETERMINED = "und"
 
 #: Letters and bytes of letters outside ASCII count; everything else is a gap.
 _LETTERS = bytes(c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
-#: Bytes parsed in one lane, and lanes that take a step together.
-_LANE, _LANES = 2048, 8192
+#: Bytes parsed in one lane, lanes that take a step together, and texts held at once.
+_LANE, _LANES, _TEXTS = 2048, 2048, 1024
 
 
 def _prepared(text: str) -> bytes:
@@ -73,7 +74,7 @@ class Model:
     def __init__(self, samples: dict[str, str]):
         texts = {lang: _prepared(text) for lang, text in sorted(samples.items())}
         symbols = sorted({b for text in texts.values() for b in text})
-        self.symbols = np.full(256, len(symbols), np.int32)
+        self.symbols = np.full(256, len(symbols), np.uint8)
         self.symbols[symbols] = np.arange(len(symbols))
         self.width = len(symbols) + 1
         self.languages = list(texts)
@@ -129,16 +130,16 @@ class Model:
         return languages, scores
 
 
-_models: dict[int, Model] = {}
+class _Samples:
+    """Samples as they are sent to workers.  The model is built once per worker and
+    goes with them, so it takes no memory from later work."""
 
+    def __init__(self, samples: dict[str, str]):
+        self.samples = samples
 
-def _model(samples: dict[str, str]) -> Model:
-    """The model of these samples, built once per worker."""
-    key = hash(tuple(sorted(samples.items())))
-    if key not in _models:
-        _models.clear()
-        _models[key] = Model(samples)
-    return _models[key]
+    @cached_property
+    def model(self) -> Model:
+        return Model(self.samples)
 
 
 def labelled_samples(labelled: DataFrame, text_col: str = "text", label_col: str = "lang") -> dict[str, str]:
@@ -169,10 +170,11 @@ def identify_languages(documents: DataFrame, samples: dict[str, str], text_col:
     """
     documents = documents.drop("lang_pred", "score")
     names, at = documents.columns, documents.columns.index(text_col)
+    sent = documents.sparkSession.sparkContext.broadcast(_Samples(samples))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _model(samples)
-        for batch in batches:
+        model = sent.value.model
+        for batch in (whole.slice(k, _TEXTS) for whole in batches for k in range(0, len(whole), _TEXTS)):
             languages, scores = model.predict(batch.column(at).to_pylist())
             yield pa.record_batch([*batch.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())], [*names, "lang_pred", "score"])
 
