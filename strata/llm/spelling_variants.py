@@ -40,25 +40,27 @@ SHARED_LETTERS = 3
 TIMES = 10
 #: Words in the index of a shard; larger vocabularies get more shards.
 SHARD_WORDS = 1 << 16
+#: Words that are looked up in an index at once.
+SOUGHT_WORDS = 1 << 12
 
-#: Letters in Latin-1, where each is one byte.
-_RUN = re.compile(rb"[A-Za-z\xc0-\xff]+")
+#: Words of enough letters in Latin-1, where each letter is one byte.
+_WORD = re.compile(rb"[A-Za-z\xc0-\xff]{%d,}" % MIN_LETTERS)
 #: Different words that a task counts before it hands them on.
-_HELD = 1 << 19
+_HELD = 1 << 17
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> pa.RecordBatch:
-        kept = [(word.decode("latin-1"), n) for word, n in total.items() if len(word) >= MIN_LETTERS]
-        return pa.record_batch([pa.array([w for w, _ in kept], pa.string()), pa.array([n for _, n in kept], pa.int64())], ["word", "n"])
+        words = pa.array((word.decode("latin-1") for word in total), pa.string(), size=len(total))
+        return pa.record_batch([words, pa.array(total.values(), pa.int64(), size=len(total))], ["word", "n"])
 
     total = Counter()
     for batch in batches:
         for text in batch.column(0):
-            total.update(_RUN.findall((text.as_py() or "").encode("latin-1", "replace").lower()))
+            total.update(_WORD.findall((text.as_py() or "").encode("latin-1", "replace").lower()))
             if len(total) > _HELD:
                 yield rows()
-                total = Counter()
+                total.clear()
     yield rows()
 
 
@@ -76,16 +78,24 @@ def count_words(documents: DataFrame, text_col: str = "text") -> DataFrame:
 def one_error_pairs(words: list[str], queries: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, word), as places in the lists, that differ by one code point
     behind the first half of the query.  ``words`` must be distinct."""
-    letters = np.frombuffer("\0".join([*queries, ""]).encode("utf-32-le"), np.uint32)
-    alphabet, symbols = np.unique(letters, return_inverse=True)
-    starts = np.r_[0, np.flatnonzero(symbols == 0)[:-1] + 1]
-    halves = np.diff(np.r_[starts, len(symbols)]) - 1 >> 1
-
+    alphabet = np.unique(np.frombuffer("\0".join(["", *queries]).encode("utf-32-le"), np.uint32))
     # The words are indexed backwards, so that a backward step extends a match to the right.
     text = np.searchsorted(alphabet, np.frombuffer("\0".join(["", *(w[::-1] for w in words), ""]).encode("utf-32-le"), np.uint32))
     index = FMIndex(text, depth=max(map(len, words)) + 2, alphabet=len(alphabet))
+    index.ranks.clear()  # only searches that start with several letters need them
     borders = np.flatnonzero(text == 0)
+    found = []
+    for start in range(0, len(queries), SOUGHT_WORDS):
+        query, word = _search(index, borders, alphabet, queries[start : start + SOUGHT_WORDS])
+        found.append((query + start, word))
+    return tuple(np.concatenate(part) for part in zip(*found))
 
+
+def _search(index: FMIndex, borders: np.ndarray, alphabet: np.ndarray, queries: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of some of the queries; ``borders`` are the places before each word."""
+    symbols = np.searchsorted(alphabet, np.frombuffer("\0".join([*queries, ""]).encode("utf-32-le"), np.uint32))
+    starts = np.r_[0, np.flatnonzero(symbols == 0)[:-1] + 1]
+    halves = np.diff(np.r_[starts, len(symbols)]) - 1 >> 1
     exact = np.arange(len(queries)), np.zeros(len(queries), np.int64), np.full(len(queries), len(borders))
     changed = tuple(np.empty(0, np.int64) for _ in range(3))
     found = []
@@ -117,7 +127,7 @@ def one_error_pairs(words: list[str], queries: list[str]) -> tuple[np.ndarray, n
         changed = tuple(np.concatenate(part) for part in zip((query[going], low[going], high[going]), replaced, (exact_part[~first][left_out] for exact_part in exact)))
         exact = tuple(np.concatenate(part) for part in zip(*onward))
         step += 1
-    return tuple(np.concatenate(part) for part in zip(*found)) if found else (changed[0], changed[0])
+    return tuple(np.concatenate(part) for part in zip(*found))
 
 
 def _near_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

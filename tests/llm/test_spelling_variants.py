@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import pytest
 
@@ -68,3 +69,14 @@ def test_words_are_runs_of_letters_of_all_texts(spark):
 
 def test_an_empty_vocabulary_gives_no_rows(spark):
     assert variants.spelling_variants(variants.count_words(spark.createDataFrame([], "text string"))).count() == 0
+
+
+def test_a_search_of_many_words_takes_little_memory():
+    rng = random.Random(3)
+    words = sorted({"".join(rng.choices("abcd", k=8)) for _ in range(20_000)})
+    tracemalloc.start()
+    try:
+        variants.one_error_pairs(words, words)
+        assert tracemalloc.get_traced_memory()[1] < 30 << 20
+    finally:
+        tracemalloc.stop()
